@@ -103,7 +103,7 @@ def term_counts_text_export(spark: SparkSession, folder: str) -> DataFrame:
 def entity_feed_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed, day and entity: hit rows, alias mentions and weighted mentions."""
     m = _model(spark, folder)
-    return reports.entity_feed_mentions(m.feed_counts, m.dictionary)
+    return reports.entity_feed_mentions(m.feed_counts, m.dictionary, small=m.dictionary_small)
 
 
 def frequent_unmatched_terms(spark: SparkSession, folder: str, min_count: int = 20) -> DataFrame:
@@ -232,25 +232,27 @@ def chart_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def chart_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Chart rows matched to dictionary terms."""
     m = _model(spark, folder)
-    return scoring.chart_hits(m.charts, m.dictionary)
+    return scoring.chart_hits(m.charts, m.dictionary, small=m.dictionary_small)
 
 
 def title_mean_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Mean chart rank per day, entity and charted name."""
     m = _model(spark, folder)
-    return scoring.title_mean_rank(m.charts, m.dictionary)
+    return scoring.title_mean_rank(m.charts, m.dictionary, small=m.dictionary_small)
 
 
 def entity_chart_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Best rank per chart, day and entity."""
     m = _model(spark, folder)
-    return reports.chart_positions(scoring.chart_hits(m.charts, m.dictionary))
+    return reports.chart_positions(
+        scoring.chart_hits(m.charts, m.dictionary, small=m.dictionary_small)
+    )
 
 
 def unmatched_chart_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Chart titles matching no dictionary term."""
     m = _model(spark, folder)
-    return reports.unmatched_chart_titles(m.charts, m.dictionary)
+    return reports.unmatched_chart_titles(m.charts, m.dictionary, small=m.dictionary_small)
 
 
 # -- feed monitoring -------------------------------------------------------

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypemeter.operators import scoring, terms
-from hypemeter.operators.tokens import tokenize
+from hypemeter.operators.tokens import NOUN_LOOKUP_MAX_ROWS, PARTICLES, tokenize
 from hypemeter.sources import catalog, charts, posts
 from hypemeter.sources.tables import Tables
 
@@ -61,7 +61,7 @@ class AttentionModel:
     @cached_property
     def tokens(self) -> DataFrame:
         """(feed, day, term, pos), one row per occurrence."""
-        return tokenize(self.dated_posts, self.dictionary)
+        return tokenize(self.dated_posts, self.dictionary, small=self.noun_lookup_small)
 
     @cached_property
     def feed_counts(self) -> DataFrame:
@@ -78,6 +78,25 @@ class AttentionModel:
         t = self.tables
         return catalog.entity_dictionary(t.alias_lines, t.keyword_lines)
 
+    @cached_property
+    def dictionary_rows(self) -> int:
+        """Dictionary rows, counted once per job and only up to the broadcast bound."""
+        bound = scoring.DICTIONARY_MAX_ROWS
+        return self.dictionary.limit(bound + 1).count()
+
+    @cached_property
+    def dictionary_small(self) -> bool:
+        return self.dictionary_rows <= scoring.DICTIONARY_MAX_ROWS
+
+    @cached_property
+    def noun_lookup_small(self) -> bool:
+        return self.dictionary_rows * (1 + len(PARTICLES)) <= NOUN_LOOKUP_MAX_ROWS
+
+    @cached_property
+    def labels_small(self) -> bool:
+        bound = scoring.LABELS_MAX_ROWS
+        return self.labels.limit(bound + 1).count() <= bound
+
     @cached_property
     def match_dictionary(self) -> DataFrame:
         """The dictionary as matched against mentions (optionally case-folded)."""
@@ -99,7 +118,9 @@ class AttentionModel:
     # -- scores ----------------------------------------------------------
     @cached_property
     def hits(self) -> DataFrame:
-        return scoring.dictionary_hits(self.merged_counts, self.match_dictionary)
+        return scoring.dictionary_hits(
+            self.merged_counts, self.match_dictionary, small=self.dictionary_small
+        )
 
     @cached_property
     def mention_parts(self) -> DataFrame:
@@ -111,12 +132,16 @@ class AttentionModel:
 
     @cached_property
     def chart_score(self) -> DataFrame:
-        return scoring.chart_score(self.charts, self.dictionary)
+        return scoring.chart_score(self.charts, self.dictionary, small=self.dictionary_small)
 
     @cached_property
     def daily_score(self) -> DataFrame:
-        return scoring.daily_score(self.mention_score, self.chart_score, self.labels)
+        return scoring.daily_score(
+            self.mention_score, self.chart_score, self.labels, small=self.labels_small
+        )
 
     @cached_property
     def score_components(self) -> DataFrame:
-        return scoring.score_components(self.mention_parts, self.chart_score, self.labels)
+        return scoring.score_components(
+            self.mention_parts, self.chart_score, self.labels, small=self.labels_small
+        )

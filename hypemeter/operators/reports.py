@@ -190,9 +190,13 @@ def dictionary_term_conflicts(dictionary: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_chart_titles(charts: DataFrame, dictionary: DataFrame) -> DataFrame:
+def unmatched_chart_titles(
+    charts: DataFrame, dictionary: DataFrame, small: bool | None = None
+) -> DataFrame:
     """Chart titles equal to no dictionary term: rows, charts, first and last day."""
-    terms = bounded_broadcast(dictionary.select(F.col("term").alias("title")).distinct(), DICTIONARY_MAX_ROWS)
+    terms = bounded_broadcast(
+        dictionary.select(F.col("term").alias("title")).distinct(), DICTIONARY_MAX_ROWS, small
+    )
     return (
         charts.join(terms, "title", "left_anti")
         .groupBy("title")
@@ -214,7 +218,9 @@ def chart_positions(hits: DataFrame) -> DataFrame:
     )
 
 
-def entity_feed_mentions(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
+def entity_feed_mentions(
+    counts: DataFrame, dictionary: DataFrame, small: bool | None = None
+) -> DataFrame:
     """Per feed, day and entity: hit rows, weight-1 mentions and weighted mentions.
 
     Each feed's counts are lower-cased and summed before matching.
@@ -222,7 +228,9 @@ def entity_feed_mentions(counts: DataFrame, dictionary: DataFrame) -> DataFrame:
     per_feed = counts.groupBy("feed", "day", F.lower("term").alias("term")).agg(
         F.sum("n").alias("n")
     )
-    dic = bounded_broadcast(dictionary.select("term", "entity_id", "weight"), DICTIONARY_MAX_ROWS)
+    dic = bounded_broadcast(
+        dictionary.select("term", "entity_id", "weight"), DICTIONARY_MAX_ROWS, small
+    )
     hits = per_feed.join(dic, "term")
     return hits.groupBy("feed", "day", "entity_id").agg(
         F.count(F.lit(1)).alias("n_hits"),

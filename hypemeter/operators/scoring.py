@@ -35,12 +35,14 @@ def exact_sum(col) -> F.Column:
     return F.sum(F.col(col).cast(EXACT) if isinstance(col, str) else col.cast(EXACT)).cast("double")
 
 
-def dictionary_hits(merged: DataFrame, dictionary: DataFrame) -> DataFrame:
+def dictionary_hits(merged: DataFrame, dictionary: DataFrame, small: bool | None = None) -> DataFrame:
     """Merged counts joined to dictionary rows whose term equals the merged term exactly.
 
     One row per matching pair: (day, entity_id, term, weight, n, points = n * weight).
     """
-    dic = bounded_broadcast(dictionary.select("term", "entity_id", "weight"), DICTIONARY_MAX_ROWS)
+    dic = bounded_broadcast(
+        dictionary.select("term", "entity_id", "weight"), DICTIONARY_MAX_ROWS, small
+    )
     return merged.join(dic, "term").select(
         "day",
         "entity_id",
@@ -113,20 +115,20 @@ def mention_score(hits: DataFrame) -> DataFrame:
     return parts.select("day", "entity_id", score.alias("score"))
 
 
-def chart_hits(charts: DataFrame, dictionary: DataFrame) -> DataFrame:
+def chart_hits(charts: DataFrame, dictionary: DataFrame, small: bool | None = None) -> DataFrame:
     """Chart rows joined to dictionary rows whose term equals the title exactly.
 
     One row per matching pair: (chart, day, entity_id, term, rank).
     """
-    dic = bounded_broadcast(
-        dictionary.select(F.col("term"), "entity_id"), DICTIONARY_MAX_ROWS
-    )
+    dic = bounded_broadcast(dictionary.select("term", "entity_id"), DICTIONARY_MAX_ROWS, small)
     return charts.join(dic, charts["title"] == dic["term"]).select(
         "chart", "day", "entity_id", "term", "rank"
     )
 
 
-def title_mean_rank(charts: DataFrame, dictionary: DataFrame) -> DataFrame:
+def title_mean_rank(
+    charts: DataFrame, dictionary: DataFrame, small: bool | None = None
+) -> DataFrame:
     """Per day, entity and charted name: the mean of the name's non-null ranks that day.
 
     Titles are averaged once over all charts before the dictionary join, so
@@ -136,29 +138,32 @@ def title_mean_rank(charts: DataFrame, dictionary: DataFrame) -> DataFrame:
         (F.sum(F.col("rank").cast(EXACT)) / F.count("rank")).cast("double").alias("mean_rank")
     )
     names = bounded_broadcast(
-        dictionary.select(F.col("term"), "entity_id").distinct(), DICTIONARY_MAX_ROWS
+        dictionary.select("term", "entity_id").distinct(), DICTIONARY_MAX_ROWS, small
     )
     return means.join(names, means["title"] == names["term"]).select(
         "day", "entity_id", "term", "mean_rank"
     )
 
 
-def chart_score(charts: DataFrame, dictionary: DataFrame) -> DataFrame:
+def chart_score(charts: DataFrame, dictionary: DataFrame, small: bool | None = None) -> DataFrame:
     """(day, entity_id, score): 100 / mean rank summed over the entity's charted names.
 
     Names whose mean rank is null or 0 add nothing.
     """
-    means = title_mean_rank(charts, dictionary).where(
+    means = title_mean_rank(charts, dictionary, small).where(
         F.col("mean_rank").isNotNull() & (F.col("mean_rank") != 0)
     )
     points = F.lit(CHART_POINTS) / F.col("mean_rank")
     return means.groupBy("day", "entity_id").agg(exact_sum(points).alias("score"))
 
 
-def score_components(mentions: DataFrame, charts_part: DataFrame, labels: DataFrame) -> DataFrame:
+def score_components(
+    mentions: DataFrame, charts_part: DataFrame, labels: DataFrame, small: bool | None = None
+) -> DataFrame:
     """Labelled entity-days with a part: strong, weak, chart and their sum.
 
-    ``mentions`` is :func:`mention_parts`, ``charts_part`` is :func:`chart_score`.
+    ``mentions`` is :func:`mention_parts`, ``charts_part`` is :func:`chart_score`;
+    ``small`` is an earlier size verdict for ``labels``.
     """
     parts = mentions.select(
         "day", "entity_id", "strong", "weak", F.lit(None).cast("double").alias("chart")
@@ -179,13 +184,15 @@ def score_components(mentions: DataFrame, charts_part: DataFrame, labels: DataFr
     score = (
         F.col("strong").cast(EXACT) + F.col("weak").cast(EXACT) + F.col("chart").cast(EXACT)
     ).cast("double")
-    lab = bounded_broadcast(labels.select("entity_id", "name"), LABELS_MAX_ROWS)
+    lab = bounded_broadcast(labels.select("entity_id", "name"), LABELS_MAX_ROWS, small)
     return totals.join(lab, "entity_id").select(
         "day", "entity_id", "name", "strong", "weak", "chart", score.alias("score")
     )
 
 
-def daily_score(mentions: DataFrame, charts_part: DataFrame, labels: DataFrame) -> DataFrame:
+def daily_score(
+    mentions: DataFrame, charts_part: DataFrame, labels: DataFrame, small: bool | None = None
+) -> DataFrame:
     """(day, entity_id, name, score) for labelled entities with at least one part.
 
     ``mentions`` and ``charts_part`` are (day, entity_id, score) parts.
@@ -194,7 +201,7 @@ def daily_score(mentions: DataFrame, charts_part: DataFrame, labels: DataFrame)
         charts_part.select("day", "entity_id", "score")
     )
     totals = parts.groupBy("day", "entity_id").agg(exact_sum("score").alias("score"))
-    lab = bounded_broadcast(labels.select("entity_id", "name"), LABELS_MAX_ROWS)
+    lab = bounded_broadcast(labels.select("entity_id", "name"), LABELS_MAX_ROWS, small)
     return totals.join(lab, "entity_id").select("day", "entity_id", "name", "score")
 
 

@@ -73,17 +73,21 @@ def strip_trailing_particle(run):
     return F.regexp_replace(run, _TRAILING_PARTICLE, "")
 
 
-def tokenize(posts: DataFrame, dictionary: DataFrame, keep=("feed", "day")) -> DataFrame:
+def tokenize(
+    posts: DataFrame, dictionary: DataFrame, keep=("feed", "day"), small: bool | None = None
+) -> DataFrame:
     """One row per term occurrence of ``title || body``: the ``keep`` columns, term and pos.
 
     ``posts`` needs title, body and the ``keep`` columns.  Title and body are
-    concatenated with no separator, so their edge words fuse.
+    concatenated with no separator, so their edge words fuse.  ``small`` is an
+    earlier size verdict for the dictionary (the lookup has at most
+    ``1 + len(PARTICLES)`` rows per dictionary row).
     """
     text = F.concat(F.coalesce("title", F.lit("")), F.coalesce("body", F.lit("")))
     runs = posts.select(
         *keep, F.explode(F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0)).alias("run")
     )
-    lookup = bounded_broadcast(noun_lookup(dictionary), NOUN_LOOKUP_MAX_ROWS)
+    lookup = bounded_broadcast(noun_lookup(dictionary), NOUN_LOOKUP_MAX_ROWS, small)
     is_hangul = F.col("run").rlike(f"^[{HANGUL_SYLLABLES}]")
     term = (
         F.when(~is_hangul, F.col("run"))

@@ -12,14 +12,29 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows.
 
-    The check is a bounded count (it stops reading after ``max_rows + 1``
-    rows).  Beyond the bound the frame is returned unchanged, so Spark plans
-    a shuffle join and adaptive execution may still pick a broadcast at run
-    time from the real shuffle sizes.
+    The count is bounded: it stops after ``max_rows + 1`` rows.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
+    """Hint ``df`` for broadcast when it is known to be small; otherwise leave the
+    choice to Spark, which shuffles both sides and may still switch to a
+    broadcast at run time from measured shuffle sizes (adaptive execution)."""
+    return F.broadcast(df) if small else df
+
+
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, small: bool | None = None
+) -> DataFrame:
+    """Hint ``df`` for broadcast only behind a size check.
+
+    ``small`` passes an earlier verdict for the same data (so a job checks a
+    lookup table once); when None the rows are counted here.
+    """
+    if small is None:
+        small = fits_broadcast(df, max_rows)
+    return broadcast_if(df, small)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hypemeter.functions.text import java_split, strict_day
 from hypemeter.plans.joins import bounded_broadcast
+from hypemeter.plans.partitioning import spread
 
 POST_FIELDS = 3
 BOARD_MIN_FIELDS = 4
@@ -32,7 +33,8 @@ def _split_post_lines(post_lines: DataFrame, feed_sources: DataFrame) -> DataFra
     )
     fields = java_split(F.col("line"), F.col("sep"))
     return (
-        post_lines.join(layout, "source", "left")
+        spread(post_lines)
+        .join(layout, "source", "left")
         .withColumn("fields", F.when(F.col("sep").isNotNull(), fields))
         .withColumn("n_fields", F.size("fields").cast("int"))
         .withColumn(
@@ -87,8 +89,10 @@ def post_line_rejects(post_lines: DataFrame, feed_sources: DataFrame) -> DataFra
 
 
 def _split_board_lines(board_lines: DataFrame) -> DataFrame:
-    return board_lines.withColumn("fields", java_split(F.col("line"), ",")).withColumn(
-        "n_fields", F.size("fields")
+    return (
+        spread(board_lines)
+        .withColumn("fields", java_split(F.col("line"), ","))
+        .withColumn("n_fields", F.size("fields"))
     )
 
 
