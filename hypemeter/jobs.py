@@ -358,3 +358,15 @@ def entity_weekly_score(spark: SparkSession, folder: str) -> DataFrame:
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of each day's scores."""
     return trends.score_quantiles(_model(spark, folder).daily_score)
+
+
+# -- the daily run -----------------------------------------------------------
+def daily_score_run(spark: SparkSession, folder: str, days=(SAMPLE_DAY,)) -> DataFrame:
+    """The full daily job for the sample day, written under the session's output folder.
+
+    The scheduled form is :func:`hypemeter.plans.daily.run_days`, whose day
+    defaults to today.
+    """
+    from hypemeter.plans.daily import run_days
+
+    return run_days(spark, folder, None, days)
