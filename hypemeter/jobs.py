@@ -370,3 +370,18 @@ def daily_score_run(spark: SparkSession, folder: str, days=(SAMPLE_DAY,)) -> Dat
     from hypemeter.plans.daily import run_days
 
     return run_days(spark, folder, None, days)
+
+
+# -- streams -----------------------------------------------------------------
+def streaming_term_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-feed daily term counts maintained from post and board line streams."""
+    from hypemeter.streaming.daily import run_stream
+
+    return run_stream(spark, folder, "counts").select("feed", "day", "term", "n")
+
+
+def streaming_daily_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily entity scores maintained from post, board and chart line streams."""
+    from hypemeter.streaming.daily import run_stream
+
+    return run_stream(spark, folder, "scores").select("day", "entity_id", "name", "score")
