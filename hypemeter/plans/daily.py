@@ -5,13 +5,18 @@ folders under ``out_root``:
 
 * ``rejects/posts``, ``rejects/board``, ``rejects/dictionary``: quarantined
   input lines with their reason (Parquet);
-* ``dictionary``: the dictionary as ``term TAB entity_id TAB weight`` lines;
+* the catalog products of :mod:`hypemeter.plans.catalog_export`, the
+  dictionary as ``term TAB entity_id TAB weight`` lines among them;
+* ``posts``: the run days' news, forum and board posts (Parquet, by day);
 * ``term_counts/feed=<feed>/day=<day>``: ``term, n`` lines, n descending;
 * ``term_counts_table``: the same counts as Parquet, read back by the scorer;
 * ``board_archive/day=<day>``: the day's board records in one file;
 * ``charts/day=<day>``: ``title, rank`` lines;
 * ``scores/day=<day>``: ``entity_id TAB name TAB score TAB day`` lines;
-* ``scores_table``: the scores as Parquet, partitioned by day.
+* ``scores_table``: the scores as Parquet, partitioned by day;
+* ``mention_scores``, ``chart_scores``: the two score parts (Parquet, by day);
+* ``simple_scores/day=<day>``: the simple model's ``entity_id, name, score,
+  tag, day`` lines.
 
 Every per-day folder is replaced with dynamic partition overwrite, so a
 rerun of a day (after a failure midway, or with late lines) rewrites only
@@ -29,6 +34,7 @@ from pyspark.sql import functions as F
 
 from hypemeter.functions.text import double_text
 from hypemeter.model import AttentionModel
+from hypemeter.plans.catalog_export import export_catalog
 from hypemeter.operators import scoring, terms
 from hypemeter.plans.session import output_root
 from hypemeter.sinks import text as render
@@ -37,6 +43,10 @@ from hypemeter.sources import catalog, posts
 from hypemeter.sources.tables import Tables
 
 
+COUNTS_SCHEMA = "term string, n long, feed string, day date"
+SCORES_SCHEMA = "entity_id long, name string, score double, day date"
+
+
 def _days(days) -> list[dt.date]:
     if days is None:
         return [dt.date.today()]
@@ -59,19 +69,23 @@ def run_days(
     rejects = {
         "posts": posts.post_line_rejects(tables.post_lines, tables.feed_sources),
         "board": posts.board_line_rejects(tables.board_lines),
-        "dictionary": catalog.dictionary_line_rejects(tables.keyword_lines, tables.label_lines),
     }
     for name, df in rejects.items():
         df.write.mode("overwrite").parquet(f"{out}/rejects/{name}")
 
-    # the dictionary, as the scorer's TSV input
-    writers.write_text(render.dictionary_tsv_lines(model.dictionary), f"{out}/dictionary")
+    # the dictionary, weight lists and labels (dictionary rejects included)
+    export_catalog(spark, folder, out)
+
+    # the run days' parsed posts
+    writers.write_day_parquet(model.dated_posts.where(day_filter), f"{out}/posts")
 
     # the run days' term counts per feed: Parquet for the scorer, text for people
     writers.write_day_parquet(
         model.feed_counts.where(day_filter), f"{out}/term_counts_table", ("feed", "day")
     )
-    written_counts = spark.read.parquet(f"{out}/term_counts_table").where(day_filter)
+    written_counts = writers.read_parquet_or_empty(
+        spark, f"{out}/term_counts_table", COUNTS_SCHEMA
+    ).where(day_filter)
     count_lines = written_counts.select(
         "feed", "day", "n", F.concat("term", F.lit(", "), double_text(F.col("n"))).alias("line")
     )
@@ -90,13 +104,18 @@ def run_days(
     # scores from the written counts
     merged = terms.merged_term_counts(written_counts)
     hits = scoring.dictionary_hits(merged, model.dictionary, small=model.dictionary_small)
-    scores = scoring.daily_score(
-        scoring.mention_score(hits),
-        scoring.chart_score(day_charts, model.dictionary, small=model.dictionary_small),
-        model.labels,
-        small=model.labels_small,
-    )
+    mentions = scoring.mention_score(hits)
+    chart_part = scoring.chart_score(day_charts, model.dictionary, small=model.dictionary_small)
+    writers.write_day_parquet(mentions, f"{out}/mention_scores")
+    writers.write_day_parquet(chart_part, f"{out}/chart_scores")
+    scores = scoring.daily_score(mentions, chart_part, model.labels, small=model.labels_small)
     writers.write_day_parquet(scores, f"{out}/scores_table")
-    written_scores = spark.read.parquet(f"{out}/scores_table").where(day_filter)
+    names = catalog.canonical_names(tables.alias_lines)
+    for day in run:
+        simple = scoring.simple_score(hits, model.dictionary, names, day)
+        writers.write_day_text(render.simple_score_lines(simple), f"{out}/simple_scores")
+    written_scores = writers.read_parquet_or_empty(
+        spark, f"{out}/scores_table", SCORES_SCHEMA
+    ).where(day_filter)
     writers.write_day_text(render.score_lines(written_scores), f"{out}/scores")
     return written_scores.select("day", "entity_id", "name", "score")

@@ -8,7 +8,8 @@ midway and started again converges to the same files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 
 def _day_writer(df: DataFrame, partition_cols: tuple[str, ...]):
@@ -64,3 +65,13 @@ def write_single_text_file(lines: DataFrame, path: str, order_by: tuple = ()) ->
 def write_single_day_text(lines: DataFrame, root: str) -> None:
     """One text file per day under ``root/day=<day>``, replacing only those days."""
     _day_writer(lines.select("day", "line").repartition("day"), ("day",)).text(root)
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a Parquet output; an output that was never written (no rows yet) reads as empty."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return spark.createDataFrame([], schema)
+        raise

@@ -96,12 +96,7 @@ class DailyStreamState:
         return f"{self.root}/{name}"
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.parquet(self._path(name))
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return self.spark.createDataFrame([], schema)
-            raise
+        return writers.read_parquet_or_empty(self.spark, self._path(name), schema)
 
     def _closed_days(self) -> DataFrame:
         return self._read("closed", "day date, batch_id long").select("day").distinct()
@@ -247,10 +242,7 @@ def run_stream(
     query.awaitTermination()
     if close_all:
         state.close_due_days(close_all=True)
-    try:
-        return spark.read.parquet(out)
-    except Exception:
-        return spark.createDataFrame([], _OUTPUT_SCHEMAS[mode])
+    return writers.read_parquet_or_empty(spark, out, _OUTPUT_SCHEMAS[mode])
 
 
 _OUTPUT_SCHEMAS = {
