@@ -23,8 +23,8 @@ def _lines(pattern):
 def test_daily_run_outputs_and_rerun(spark):
     folder = golden.write_tables(spark)
     out = tempfile.mkdtemp(prefix="hypemeter-run-")
-    rows = run_days(spark, folder, out, [golden.DAY])
-    got = {r["entity_id"]: r["score"] for r in rows.collect()}
+    first = sorted(map(tuple, run_days(spark, folder, out, [golden.DAY]).collect()))
+    got = {r[0]: r[2] for r in first}
     assert got == golden.EXPECTED["score"]
 
     day = "day=2018-02-18"
@@ -41,7 +41,7 @@ def test_daily_run_outputs_and_rerun(spark):
     other = run_days(spark, folder, out, [dt.date(2018, 2, 17)])
     assert {r["entity_id"] for r in other.collect()} == {3, 5}
     again = run_days(spark, folder, out, [golden.DAY])
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows.collect()))
+    assert sorted(map(tuple, again.collect())) == first
     assert os.path.isdir(f"{out}/scores/day=2018-02-17")
     assert len(glob.glob(f"{out}/scores/{day}/part-*")) >= 1
 
