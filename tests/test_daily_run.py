@@ -24,7 +24,7 @@ def test_daily_run_outputs_and_rerun(spark):
     folder = golden.write_tables(spark)
     out = tempfile.mkdtemp(prefix="hypemeter-run-")
     first = sorted(map(tuple, run_days(spark, folder, out, [golden.DAY]).collect()))
-    got = {r[0]: r[2] for r in first}
+    got = {r[1]: r[3] for r in first}
     assert got == golden.EXPECTED["score"]
 
     day = "day=2018-02-18"
