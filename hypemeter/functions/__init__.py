@@ -4,6 +4,7 @@ from hypemeter.functions.text import (
     decimal_number,
     double_text,
     java_split,
+    once,
     plain_integer,
     regex_literal,
     strict_day,
@@ -14,6 +15,7 @@ __all__ = [
     "decimal_number",
     "double_text",
     "java_split",
+    "once",
     "plain_integer",
     "regex_literal",
     "strict_day",

@@ -68,3 +68,14 @@ def plain_integer(text: Column) -> Column:
 def double_text(value: Column) -> Column:
     """A number printed as a JVM double: 3 -> '3.0', 10000000 -> '1.0E7', 0.25 -> '0.25'."""
     return value.cast("double").cast("string")
+
+
+def once(value: Column) -> Column:
+    """Evaluate an expensive column once per row, even when later filters use it.
+
+    The optimizer copies a projected expression into every filter pushed
+    below the projection; a one-element ``explode`` is a generator, which
+    filters on its output cannot cross, so the expression runs once.  Use it
+    in a ``select`` (one generator per select).
+    """
+    return F.explode(F.array(value))

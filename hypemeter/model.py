@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,8 +76,16 @@ class AttentionModel:
     # -- catalog ---------------------------------------------------------
     @cached_property
     def dictionary(self) -> DataFrame:
+        """The dictionary, kept in memory (and on disk beyond it) once computed.
+
+        It is read by the noun lookup, the mention and chart joins and the
+        size check; it grows with the catalog only, so keeping it is cheap
+        and spares re-parsing the catalog lines for every use.
+        """
         t = self.tables
-        return catalog.entity_dictionary(t.alias_lines, t.keyword_lines)
+        return catalog.entity_dictionary(t.alias_lines, t.keyword_lines).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
 
     @cached_property
     def dictionary_rows(self) -> int:

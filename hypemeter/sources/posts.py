@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hypemeter.functions.text import java_split, strict_day
+from hypemeter.functions.text import java_split, once, strict_day
 from hypemeter.plans.joins import bounded_broadcast
 from hypemeter.plans.partitioning import spread
 
@@ -31,11 +31,11 @@ def _split_post_lines(post_lines: DataFrame, feed_sources: DataFrame) -> DataFra
     layout = bounded_broadcast(
         feed_sources.select("source", "feed", "sep"), SOURCE_LAYOUT_MAX_ROWS
     )
-    fields = java_split(F.col("line"), F.col("sep"))
+    fields = F.when(F.col("sep").isNotNull(), java_split(F.col("line"), F.col("sep")))
     return (
         spread(post_lines)
         .join(layout, "source", "left")
-        .withColumn("fields", F.when(F.col("sep").isNotNull(), fields))
+        .select("*", once(fields).alias("fields"))
         .withColumn("n_fields", F.size("fields").cast("int"))
         .withColumn(
             "day",
@@ -91,7 +91,7 @@ def post_line_rejects(post_lines: DataFrame, feed_sources: DataFrame) -> DataFra
 def _split_board_lines(board_lines: DataFrame) -> DataFrame:
     return (
         spread(board_lines)
-        .withColumn("fields", java_split(F.col("line"), ","))
+        .select("*", once(java_split(F.col("line"), ",")).alias("fields"))
         .withColumn("n_fields", F.size("fields"))
     )
 
