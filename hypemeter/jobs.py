@@ -355,6 +355,11 @@ def entity_weekly_score(spark: SparkSession, folder: str) -> DataFrame:
     return trends.weekly_score(_model(spark, folder).daily_score)
 
 
+def entity_score_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Entity-days scoring at least 10 and three times their trailing-week baseline."""
+    return trends.score_anomalies(_model(spark, folder).daily_score)
+
+
 def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile of each day's scores."""
     return trends.score_quantiles(_model(spark, folder).daily_score)

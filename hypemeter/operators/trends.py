@@ -89,3 +89,27 @@ def score_quantiles(scores: DataFrame, qs=(0.1, 0.5, 0.9), accuracy: int = 10_00
     return per_day.select(
         "day", F.explode(F.arrays_zip(q_arr.alias("q"), F.col("values").alias("value"))).alias("z")
     ).select("day", F.col("z.q").alias("q"), F.col("z.value").alias("value"))
+
+
+def score_anomalies(
+    scores: DataFrame, days: int = 7, factor: float = 3.0, min_score: float = 10.0
+) -> DataFrame:
+    """Entity-days whose score jumps above ``factor`` times the entity's trailing baseline.
+
+    baseline = the entity and name's summed scores of the ``days`` calendar days
+    before (not the day itself) / ``days``, missing days counting 0.  A row is
+    flagged when its score is at least ``min_score`` and at least ``factor``
+    times the baseline (a zero baseline flags any score of at least
+    ``min_score``: attention out of nowhere).
+    """
+    w = (
+        Window.partitionBy("entity_id", "name")
+        .orderBy(F.unix_date("day"))
+        .rangeBetween(-days, -1)
+    )
+    baseline = F.coalesce(F.sum("score").over(w), F.lit(0.0)) / days
+    return (
+        scores.withColumn("baseline", baseline)
+        .where((F.col("score") >= min_score) & (F.col("score") >= F.col("baseline") * factor))
+        .select("day", "entity_id", "name", "score", "baseline")
+    )
