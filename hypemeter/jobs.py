@@ -125,7 +125,8 @@ def feed_day_volumes(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_terms_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct terms per feed and day."""
-    return terms.approx_distinct_terms(_model(spark, folder).tokens)
+    m = _model(spark, folder)
+    return terms.approx_distinct_terms(m.dated_posts, m.tokens)
 
 
 def approx_top_terms_per_day(spark: SparkSession, folder: str) -> DataFrame:

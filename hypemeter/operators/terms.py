@@ -97,10 +97,22 @@ def feed_day_volumes(posts: DataFrame, tokens: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_terms(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct case-sensitive terms per feed and day (HyperLogLog++)."""
-    return tokens.groupBy("feed", "day").agg(
-        F.approx_count_distinct("term", rsd).cast("double").alias("distinct_terms")
+def approx_distinct_terms(posts: DataFrame, tokens: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct case-sensitive terms per feed and day with posts.
+
+    A DataSketches HLL sketch per feed-day: exact while a day has few
+    distinct terms, about 0.4% standard error beyond (lgConfigK 16).
+    Per-task sketches are merged, so a hot day never meets in one place;
+    feed-days whose posts hold no term get 0.
+    """
+    days = posts.select("feed", "day").distinct()
+    estimates = tokens.groupBy("feed", "day").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("term", lg_config_k)).cast("double").alias(
+            "distinct_terms"
+        )
+    )
+    return days.join(estimates, ["feed", "day"], "left").select(
+        "feed", "day", F.coalesce("distinct_terms", F.lit(0.0)).alias("distinct_terms")
     )
 
 
