@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hypemeter.model import AttentionModel
 from hypemeter.operators import clusters, reports, scoring, terms, trends
-from hypemeter.operators.tokens import normalize_text
+from hypemeter.operators.tokens import normalize_text, tokenize
 from hypemeter.sources import catalog, posts
 from hypemeter.sources.tables import Tables
 
@@ -106,6 +106,15 @@ def entity_feed_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return reports.entity_feed_mentions(m.feed_counts, m.dictionary, small=m.dictionary_small)
 
 
+def entity_source_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and entity: distinct sources and feeds using one of its aliases."""
+    m = _model(spark, folder)
+    tokens = tokenize(
+        m.dated_posts, m.dictionary, keep=("feed", "source", "day"), small=m.noun_lookup_small
+    )
+    return reports.entity_source_reach(tokens, m.dictionary, small=m.dictionary_small)
+
+
 def frequent_unmatched_terms(spark: SparkSession, folder: str, min_count: int = 20) -> DataFrame:
     """Frequent merged terms matching no dictionary term."""
     m = _model(spark, folder)

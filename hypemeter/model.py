@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypemeter.operators import scoring, terms
-from hypemeter.operators.tokens import NOUN_LOOKUP_MAX_ROWS, PARTICLES, tokenize
+from hypemeter.operators.tokens import NOUN_LOOKUP_MAX_ROWS, noun_lookup, tokenize
+from hypemeter.plans.joins import fits_broadcast
 from hypemeter.sources import catalog, charts, posts
 from hypemeter.sources.tables import Tables
 
@@ -99,7 +100,7 @@ class AttentionModel:
 
     @cached_property
     def noun_lookup_small(self) -> bool:
-        return self.dictionary_rows * (1 + len(PARTICLES)) <= NOUN_LOOKUP_MAX_ROWS
+        return fits_broadcast(noun_lookup(self.dictionary), NOUN_LOOKUP_MAX_ROWS)
 
     @cached_property
     def labels_small(self) -> bool:

@@ -15,7 +15,7 @@ from hypemeter.sources.posts import (
 )
 
 LATENESS_DAYS = 2
-DICTIONARY_MAX_ROWS = 5_000_000
+DICTIONARY_MAX_ROWS = 2_000_000
 
 
 def line_key(line):
@@ -237,3 +237,35 @@ def entity_feed_mentions(
         F.sum(F.when(F.col("weight") == 1.0, F.col("n")).otherwise(0)).cast("bigint").alias("mentions"),
         F.sum((F.col("n") * F.col("weight")).cast("decimal(38,12)")).cast("double").alias("weighted"),
     )
+
+
+def entity_source_reach(
+    tokens: DataFrame, dictionary: DataFrame, small: bool | None = None
+) -> DataFrame:
+    """Per day and entity: distinct sources and feeds whose posts use one of its aliases.
+
+    ``tokens`` carries feed, source, day, term and pos.  Terms are lower-cased
+    and matched to weight-1 dictionary terms (as mentions are); mentions is
+    the number of such occurrences over all sources, with no threshold.
+    Occurrences are counted per (day, source, term) inside each task first,
+    so a hot entity's occurrences never meet in one task.
+    """
+    counts = (
+        tokens.where(F.col("pos").isin("Alpha", "Noun"))
+        .groupBy("day", "feed", "source", F.lower("term").alias("term"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    aliases = bounded_broadcast(
+        dictionary.where(F.col("weight") == 1.0).select("term", "entity_id").distinct(),
+        DICTIONARY_MAX_ROWS,
+        small,
+    )
+    return (
+        counts.join(aliases, "term")
+        .groupBy("day", "entity_id")
+        .agg(
+            F.countDistinct("source").alias("n_sources"),
+            F.countDistinct("feed").alias("n_feeds"),
+            F.sum("n").cast("bigint").alias("mentions"),
+        )
+    )

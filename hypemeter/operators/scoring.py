@@ -26,8 +26,8 @@ STRONG_WEIGHT = 1.0
 CHART_POINTS = 100.0
 # The dictionary grows with the catalog only (aliases and keywords of known
 # entities), never with posts or charts.
-DICTIONARY_MAX_ROWS = 5_000_000
-LABELS_MAX_ROWS = 5_000_000
+DICTIONARY_MAX_ROWS = 2_000_000
+LABELS_MAX_ROWS = 2_000_000
 
 
 def exact_sum(col) -> F.Column:

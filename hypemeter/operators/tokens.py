@@ -46,8 +46,9 @@ ALPHA = "Alpha"
 NOUN = "Noun"
 COUNTED_TAGS = (ALPHA, NOUN)
 
-# The noun lookup has (1 + number of particles) rows per Hangul dictionary term.
-NOUN_LOOKUP_MAX_ROWS = 20_000_000
+# The noun lookup has (1 + number of particles) rows per Hangul dictionary
+# term; about 5 million short rows stay within a few hundred MB per executor.
+NOUN_LOOKUP_MAX_ROWS = 5_000_000
 
 
 def noun_lookup(dictionary: DataFrame) -> DataFrame:
@@ -80,8 +81,7 @@ def tokenize(
 
     ``posts`` needs title, body and the ``keep`` columns.  Title and body are
     concatenated with no separator, so their edge words fuse.  ``small`` is an
-    earlier size verdict for the dictionary (the lookup has at most
-    ``1 + len(PARTICLES)`` rows per dictionary row).
+    earlier size verdict for the noun lookup.
     """
     text = F.concat(F.coalesce("title", F.lit("")), F.coalesce("body", F.lit("")))
     runs = posts.select(

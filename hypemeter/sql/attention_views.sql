@@ -103,12 +103,12 @@ noun_lookup_v AS (
   GROUP BY 1
 ),
 runs_v AS (
-  SELECT feed, day, unnest(regexp_extract_all(coalesce(title, '') || coalesce(body, ''), '[A-Za-zÀ-ÖØ-öø-ÿ]+|[가-힣]+')) AS run
+  SELECT feed, source, day, unnest(regexp_extract_all(coalesce(title, '') || coalesce(body, ''), '[A-Za-zÀ-ÖØ-öø-ÿ]+|[가-힣]+')) AS run
   FROM dated_posts_v
 ),
 tokens_v AS (
-  SELECT feed, day, term, pos FROM (
-    SELECT r.feed, r.day,
+  SELECT feed, source, day, term, pos FROM (
+    SELECT r.feed, r.source, r.day,
            CASE WHEN NOT regexp_matches(r.run, '^[가-힣]') THEN r.run
                 WHEN l.noun IS NOT NULL THEN l.noun
                 ELSE regexp_replace(r.run, '(에서|으로|까지|은|는|이|가|을|를|의|에|도|와|과|로|만)$', '') END AS term,
