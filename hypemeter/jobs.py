@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hypemeter.model import AttentionModel
 from hypemeter.operators import clusters, reports, scoring, terms, trends
-from hypemeter.operators.tokens import normalize_text, tokenize
+from hypemeter.operators.tokens import count_terms, normalize_text
 from hypemeter.sources import catalog, posts
 from hypemeter.sources.tables import Tables
 
@@ -109,10 +109,10 @@ def entity_feed_mentions(spark: SparkSession, folder: str) -> DataFrame:
 def entity_source_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Per day and entity: distinct sources and feeds using one of its aliases."""
     m = _model(spark, folder)
-    tokens = tokenize(
+    occurrences = count_terms(
         m.dated_posts, m.dictionary, keep=("feed", "source", "day"), small=m.noun_lookup_small
     )
-    return reports.entity_source_reach(tokens, m.dictionary, small=m.dictionary_small)
+    return reports.entity_source_reach(occurrences, m.dictionary, small=m.dictionary_small)
 
 
 def frequent_unmatched_terms(spark: SparkSession, folder: str, min_count: int = 20) -> DataFrame:
@@ -129,18 +129,18 @@ def new_terms_by_day(spark: SparkSession, folder: str) -> DataFrame:
 def feed_day_volumes(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed and day: posts, term occurrences and distinct terms."""
     m = _model(spark, folder)
-    return terms.feed_day_volumes(m.dated_posts, m.tokens)
+    return terms.feed_day_volumes(m.dated_posts, m.term_occurrences)
 
 
 def approx_distinct_terms_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct terms per feed and day."""
     m = _model(spark, folder)
-    return terms.approx_distinct_terms(m.dated_posts, m.tokens)
+    return terms.approx_distinct_terms(m.dated_posts, m.term_occurrences)
 
 
 def approx_top_terms_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 most frequent lower-cased terms of each day."""
-    return terms.top_terms_per_day(_model(spark, folder).tokens, 20)
+    return terms.top_terms_per_day(_model(spark, folder).term_occurrences, 20)
 
 
 # -- catalog ---------------------------------------------------------------

@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypemeter.operators import scoring, terms
-from hypemeter.operators.tokens import NOUN_LOOKUP_MAX_ROWS, noun_lookup, tokenize
+from hypemeter.operators.tokens import (
+    NOUN_LOOKUP_MAX_ROWS,
+    PARTICLES,
+    count_terms,
+    noun_lookup,
+    tokenize,
+)
 from hypemeter.plans.joins import fits_broadcast
 from hypemeter.sources import catalog, charts, posts
 from hypemeter.sources.tables import Tables
@@ -65,10 +71,15 @@ class AttentionModel:
         """(feed, day, term, pos), one row per occurrence."""
         return tokenize(self.dated_posts, self.dictionary, small=self.noun_lookup_small)
 
+    @cached_property
+    def term_occurrences(self) -> DataFrame:
+        """(feed, day, term, pos, n): occurrences per feed, day and term."""
+        return count_terms(self.dated_posts, self.dictionary, small=self.noun_lookup_small)
+
     @cached_property
     def feed_counts(self) -> DataFrame:
         """(feed, day, term, n) with per-feed thresholds."""
-        return terms.feed_term_counts(self.tokens)
+        return terms.thresholded_counts(self.term_occurrences)
 
     @cached_property
     def merged_counts(self) -> DataFrame:
@@ -100,12 +111,16 @@ class AttentionModel:
 
     @cached_property
     def noun_lookup_small(self) -> bool:
+        """The lookup has at most 1 + len(PARTICLES) rows per dictionary row; only when
+        that bound is too loose is the lookup itself counted."""
+        if self.dictionary_rows * (1 + len(PARTICLES)) <= NOUN_LOOKUP_MAX_ROWS:
+            return True
         return fits_broadcast(noun_lookup(self.dictionary), NOUN_LOOKUP_MAX_ROWS)
 
     @cached_property
     def labels_small(self) -> bool:
-        bound = scoring.LABELS_MAX_ROWS
-        return self.labels.limit(bound + 1).count() <= bound
+        """Labels are at most one row per label line, so the line count bounds them."""
+        return fits_broadcast(self.tables.label_lines, scoring.LABELS_MAX_ROWS)
 
     @cached_property
     def match_dictionary(self) -> DataFrame:

@@ -240,20 +240,20 @@ def entity_feed_mentions(
 
 
 def entity_source_reach(
-    tokens: DataFrame, dictionary: DataFrame, small: bool | None = None
+    occurrences: DataFrame, dictionary: DataFrame, small: bool | None = None
 ) -> DataFrame:
     """Per day and entity: distinct sources and feeds whose posts use one of its aliases.
 
-    ``tokens`` carries feed, source, day, term and pos.  Terms are lower-cased
-    and matched to weight-1 dictionary terms (as mentions are); mentions is
-    the number of such occurrences over all sources, with no threshold.
-    Occurrences are counted per (day, source, term) inside each task first,
-    so a hot entity's occurrences never meet in one task.
+    ``occurrences`` is (feed, source, day, term, pos, n).  Terms are
+    lower-cased and matched to weight-1 dictionary terms (as mentions are);
+    mentions is the number of such occurrences over all sources, with no
+    threshold.  Occurrences arrive pre-counted per (source, day, term), so a
+    hot entity's occurrences never meet in one task.
     """
     counts = (
-        tokens.where(F.col("pos").isin("Alpha", "Noun"))
+        occurrences.where(F.col("pos").isin("Alpha", "Noun"))
         .groupBy("day", "feed", "source", F.lower("term").alias("term"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     aliases = bounded_broadcast(
         dictionary.where(F.col("weight") == 1.0).select("term", "entity_id").distinct(),

@@ -20,17 +20,31 @@ from hypemeter.operators.tokens import COUNTED_TAGS
 MIN_COUNTS = {"news": 2, "forum": 2, "board": 1}
 
 
-def feed_term_counts(tokens: DataFrame, min_counts: dict[str, int] | None = None) -> DataFrame:
-    """(feed, day, term, n) for counted tags, each feed's threshold applied."""
+def feed_threshold(min_counts: dict[str, int] | None = None):
+    """The smallest kept daily count of the row's feed."""
     min_counts = MIN_COUNTS if min_counts is None else min_counts
     threshold = F.lit(1)
     for feed, minimum in min_counts.items():
         threshold = F.when(F.col("feed") == feed, F.lit(minimum)).otherwise(threshold)
+    return threshold
+
+
+def feed_term_counts(tokens: DataFrame, min_counts: dict[str, int] | None = None) -> DataFrame:
+    """(feed, day, term, n) from one row per occurrence, each feed's threshold applied."""
     return (
         tokens.where(F.col("pos").isin(list(COUNTED_TAGS)))
         .groupBy("feed", "day", "term")
         .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= threshold)
+        .where(F.col("n") >= feed_threshold(min_counts))
+    )
+
+
+def thresholded_counts(occurrences: DataFrame, min_counts: dict[str, int] | None = None) -> DataFrame:
+    """(feed, day, term, n) from per-term occurrence counts (feed, day, term, pos, n)."""
+    return (
+        occurrences.where(F.col("pos").isin(list(COUNTED_TAGS)))
+        .select("feed", "day", "term", "n")
+        .where(F.col("n") >= feed_threshold(min_counts))
     )
 
 
@@ -81,10 +95,13 @@ def frequent_unmatched_terms(merged: DataFrame, dictionary: DataFrame, min_count
     )
 
 
-def feed_day_volumes(posts: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Per feed and day with posts: posts, term occurrences and distinct terms."""
+def feed_day_volumes(posts: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Per feed and day with posts: posts, term occurrences and distinct terms.
+
+    ``occurrences`` is (feed, day, term, pos, n), one row per term.
+    """
     n_posts = posts.groupBy("feed", "day").agg(F.count(F.lit(1)).alias("n_posts"))
-    per_term = tokens.groupBy("feed", "day", "term").agg(F.count(F.lit(1)).alias("k"))
+    per_term = occurrences.groupBy("feed", "day", "term").agg(F.sum("n").alias("k"))
     term_stats = per_term.groupBy("feed", "day").agg(
         F.sum("k").cast("bigint").alias("n_terms"), F.count(F.lit(1)).alias("n_distinct")
     )
@@ -97,7 +114,7 @@ def feed_day_volumes(posts: DataFrame, tokens: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_terms(posts: DataFrame, tokens: DataFrame, lg_config_k: int = 16) -> DataFrame:
+def approx_distinct_terms(posts: DataFrame, terms: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Estimated distinct case-sensitive terms per feed and day with posts.
 
     A DataSketches HLL sketch per feed-day: exact while a day has few
@@ -106,7 +123,7 @@ def approx_distinct_terms(posts: DataFrame, tokens: DataFrame, lg_config_k: int
     feed-days whose posts hold no term get 0.
     """
     days = posts.select("feed", "day").distinct()
-    estimates = tokens.groupBy("feed", "day").agg(
+    estimates = terms.groupBy("feed", "day").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("term", lg_config_k)).cast("double").alias(
             "distinct_terms"
         )
@@ -116,14 +133,16 @@ def approx_distinct_terms(posts: DataFrame, tokens: DataFrame, lg_config_k: int
     )
 
 
-def top_terms_per_day(tokens: DataFrame, k: int = 20) -> DataFrame:
+def top_terms_per_day(occurrences: DataFrame, k: int = 20) -> DataFrame:
     """Each day's ``k`` most frequent lower-cased terms over all feeds.
 
-    Counts are pre-summed per task before the shuffle, and the per-day limit
-    is applied before the per-day exchange as well, so a hot day moves at
-    most ``k`` rows per task.
+    ``occurrences`` is (feed, day, term, pos, n).  Counts are pre-summed per
+    task before the shuffle, and the per-day limit is applied before the
+    per-day exchange as well, so a hot day moves at most ``k`` rows per task.
     """
-    counts = tokens.groupBy("day", F.lower("term").alias("term")).agg(F.count(F.lit(1)).alias("n"))
+    counts = occurrences.groupBy("day", F.lower("term").alias("term")).agg(
+        F.sum("n").alias("n")
+    )
     w = Window.partitionBy("day").orderBy(F.desc("n"), F.asc("term"))
     return (
         counts.withColumn("rn", F.row_number().over(w))

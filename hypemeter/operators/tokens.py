@@ -74,37 +74,62 @@ def strip_trailing_particle(run):
     return F.regexp_replace(run, _TRAILING_PARTICLE, "")
 
 
-def tokenize(
-    posts: DataFrame, dictionary: DataFrame, keep=("feed", "day"), small: bool | None = None
-) -> DataFrame:
-    """One row per term occurrence of ``title || body``: the ``keep`` columns, term and pos.
-
-    ``posts`` needs title, body and the ``keep`` columns.  Title and body are
-    concatenated with no separator, so their edge words fuse.  ``small`` is an
-    earlier size verdict for the noun lookup.
-    """
+def _runs(posts: DataFrame, keep) -> DataFrame:
+    """One row per Latin or Hangul run of ``title || body``, with the ``keep`` columns."""
     text = F.concat(F.coalesce("title", F.lit("")), F.coalesce("body", F.lit("")))
-    runs = posts.select(
+    return posts.select(
         *keep, F.explode(F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0)).alias("run")
     )
+
+
+def _resolve(runs: DataFrame, dictionary: DataFrame, keep, small, extra=()) -> DataFrame:
+    """Map runs to terms and tags; rows whose term comes out empty are dropped."""
     lookup = bounded_broadcast(noun_lookup(dictionary), NOUN_LOOKUP_MAX_ROWS, small)
-    is_hangul = F.col("run").rlike(f"^[{HANGUL_SYLLABLES}]")
+    tagged = runs.withColumn("is_hangul", F.col("run").rlike(f"^[{HANGUL_SYLLABLES}]"))
     term = (
-        F.when(~is_hangul, F.col("run"))
+        F.when(~F.col("is_hangul"), F.col("run"))
         .when(F.col("noun").isNotNull(), F.col("noun"))
         .otherwise(strip_trailing_particle(F.col("run")))
     )
     return (
-        runs.join(lookup, "run", "left")
+        tagged.join(lookup, "run", "left")
         .select(
             *keep,
             term.alias("term"),
-            F.when(is_hangul, F.lit(NOUN)).otherwise(F.lit(ALPHA)).alias("pos"),
+            F.when(F.col("is_hangul"), F.lit(NOUN)).otherwise(F.lit(ALPHA)).alias("pos"),
+            *extra,
         )
         .where(F.col("term") != "")
     )
 
 
+def tokenize(
+    posts: DataFrame, dictionary: DataFrame, keep=("feed", "day"), small: bool | None = None
+) -> DataFrame:
+    """One row per term occurrence of ``title || body``: the ``keep`` columns, term and pos.
+
+    ``posts`` needs title, body and the ``keep`` columns.  Title and body are
+    concatenated with no separator, so their edge words fuse.  ``small`` is an
+    earlier size verdict for the noun lookup.
+    """
+    return _resolve(_runs(posts, keep), dictionary, keep, small)
+
+
+def count_terms(
+    posts: DataFrame, dictionary: DataFrame, keep=("feed", "day"), small: bool | None = None
+) -> DataFrame:
+    """Occurrences per ``keep`` columns, term and pos: the counts of :func:`tokenize`.
+
+    Runs are counted first (map-side partial aggregation), so the noun lookup
+    and the particle rule run once per distinct run of a feed-day instead of
+    once per occurrence; since a run maps to one term, summing the run counts
+    per term gives exactly the per-term occurrence counts.
+    """
+    runs = _runs(posts, keep).groupBy(*keep, "run").agg(F.count(F.lit(1)).alias("k"))
+    resolved = _resolve(runs, dictionary, keep, small, extra=("k",))
+    return resolved.groupBy(*keep, "term", "pos").agg(F.sum("k").cast("bigint").alias("n"))
+
+
 def normalize_text(text, rules=None):
     """Normalize post text before tokenizing with an ordered list of regex rules.
 

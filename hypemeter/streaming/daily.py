@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from hypemeter.operators import scoring, terms
 from hypemeter.operators.reports import deadline
-from hypemeter.operators.tokens import tokenize
+from hypemeter.operators.tokens import COUNTED_TAGS, NOUN_LOOKUP_MAX_ROWS, count_terms, noun_lookup
 from hypemeter.plans.joins import fits_broadcast
 from hypemeter.plans.session import checkpoint_dir
 from hypemeter.sinks import writers
@@ -90,6 +90,7 @@ class DailyStreamState:
             self.tables.alias_lines, self.tables.keyword_lines
         )
         self.small = fits_broadcast(self.dictionary, scoring.DICTIONARY_MAX_ROWS)
+        self.lookup_small = fits_broadcast(noun_lookup(self.dictionary), NOUN_LOOKUP_MAX_ROWS)
 
     # -- state folders -------------------------------------------------------
     def _path(self, name: str) -> str:
@@ -115,11 +116,10 @@ class DailyStreamState:
         dated = posts.dated_posts(post_rows, self.tables.feed_sources, board_rows).join(
             closed, "day", "left"
         )
-        tokens = tokenize(dated.where(in_time), self.dictionary, small=self.small)
         partial = (
-            tokens.where(F.col("pos").isin("Alpha", "Noun"))
-            .groupBy("feed", "day", "term")
-            .agg(F.count(F.lit(1)).alias("n"))
+            count_terms(dated.where(in_time), self.dictionary, small=self.lookup_small)
+            .where(F.col("pos").isin(*COUNTED_TAGS))
+            .select("feed", "day", "term", "n")
         )
         writers.write_day_parquet(
             partial.withColumn("batch_id", F.lit(batch_id)),
