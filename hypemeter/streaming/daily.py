@@ -181,7 +181,7 @@ class DailyStreamState:
             .groupBy("feed", "day", "term")
             .agg(F.sum("n").cast("bigint").alias("n"))
         )
-        day_counts = whole.where(F.col("n") >= _feed_threshold())
+        day_counts = whole.where(F.col("n") >= terms.feed_threshold())
         if self.mode == "counts":
             writers.write_day_parquet(day_counts, self.output)
         else:
@@ -200,13 +200,6 @@ class DailyStreamState:
         )
 
 
-def _feed_threshold():
-    threshold = F.lit(1)
-    for feed, minimum in terms.MIN_COUNTS.items():
-        threshold = F.when(F.col("feed") == feed, F.lit(minimum)).otherwise(threshold)
-    return threshold
-
-
 _PROGRESS_SCHEMA = "batch_id long, clock timestamp_ntz, n_dropped long"
 _COUNTS_SCHEMA = "feed string, term string, n long, batch_id long, day date"
 _CHARTS_SCHEMA = "chart string, rank double, title string, batch_id long, day date"
