@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hypemeter.functions.text import (
     decimal_number,
     java_split,
+    once,
     plain_integer,
     strip_leading_space,
 )
@@ -45,7 +46,7 @@ def alias_table(alias_lines: DataFrame) -> DataFrame:
 def _parse_keyword_lines(keyword_lines: DataFrame) -> DataFrame:
     fields = java_split(F.col("line"), "\t")
     return (
-        keyword_lines.withColumn("fields", fields)
+        keyword_lines.select("*", once(fields).alias("fields"))
         .withColumn("n_fields", F.size("fields"))
         .withColumn("weight", decimal_number(F.get("fields", 1)))
         .withColumn("entity_id", plain_integer(F.get("fields", 2)))
@@ -80,7 +81,7 @@ def entity_dictionary(alias_lines: DataFrame, keyword_lines: DataFrame) -> DataF
 def _parse_label_lines(label_lines: DataFrame) -> DataFrame:
     fields = java_split(F.col("line"), "\t")
     return (
-        label_lines.withColumn("fields", fields)
+        label_lines.select("*", once(fields).alias("fields"))
         .withColumn("n_fields", F.size("fields"))
         .withColumn("entity_id", plain_integer(F.get("fields", 1)))
         .withColumn(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hypemeter.functions.text import decimal_number, java_split, strict_day
+from hypemeter.functions.text import decimal_number, java_split, once, strict_day
 
 CHART_MIN_FIELDS = 3
 # Per-chart rank cutoffs: the long store chart lists 50 positions but only
@@ -23,7 +23,7 @@ def parse_chart_lines(chart_lines: DataFrame) -> DataFrame:
     """Every chart line with its parsed day, rank and title and a ``readable`` flag."""
     fields = java_split(F.col("line"), ",")
     return (
-        chart_lines.withColumn("fields", fields)
+        chart_lines.select("*", once(fields).alias("fields"))
         .withColumn("day", strict_day(F.get("fields", 0)))
         .withColumn(
             "readable", (F.size("fields") >= CHART_MIN_FIELDS) & F.col("day").isNotNull()

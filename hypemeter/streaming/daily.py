@@ -121,8 +121,9 @@ class DailyStreamState:
             .where(F.col("pos").isin(*COUNTED_TAGS))
             .select("feed", "day", "term", "n")
         )
+        # range-partitioned on day: one file per day and task range, a busy day split
         writers.write_day_parquet(
-            partial.withColumn("batch_id", F.lit(batch_id)),
+            partial.withColumn("batch_id", F.lit(batch_id)).repartitionByRange("day", "term"),
             self._path("partial_counts"),
             ("batch_id", "day"),
         )
@@ -135,7 +136,7 @@ class DailyStreamState:
             )
             kept = charts.daily_charts(parsed.where(in_time).select("chart", "line"))
             writers.write_day_parquet(
-                kept.withColumn("batch_id", F.lit(batch_id)),
+                kept.withColumn("batch_id", F.lit(batch_id)).repartitionByRange("day"),
                 self._path("partial_charts"),
                 ("batch_id", "day"),
             )
