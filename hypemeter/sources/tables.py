@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 RAW_TABLES = (
     "post_lines",
@@ -64,3 +65,63 @@ class Tables:
     @cached_property
     def feed_sources(self) -> DataFrame:
         return self._read("feed_sources")
+
+
+def read_text_lines(spark: SparkSession, paths, source_from_file: bool = True) -> DataFrame:
+    """Read raw text files (one record per line) as (source, line, file_path, block_start).
+
+    ``paths`` is a file, folder or glob, or a list of them.  ``source`` is the
+    file name when ``source_from_file``; the file path and the start of the
+    file split are kept so lines can be numbered in file order
+    (:func:`assign_line_ids`).
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    df = spark.read.text(paths, wholetext=False)
+    cols = [
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+    ]
+    if source_from_file:
+        cols.insert(0, F.col("_metadata.file_name").alias("source"))
+    return df.select(*cols)
+
+
+def assign_line_ids(lines: DataFrame, first_id: int = 0) -> DataFrame:
+    """Number the lines of text files 0, 1, 2, ... in file order, across files in path order.
+
+    Spark may read file splits in any order, so ids are built per split:
+    a line's position inside its split (splits are read sequentially by one
+    task, so the generated id increases in file order) plus the number of
+    lines in all earlier splits.  The per-split line counts form a small
+    table with one row per file split, which is the only data that meets in
+    one place.  Adds ``line_no`` and drops the split columns.
+    """
+    block = ["file_path", "block_start"]
+    ordered = lines.withColumn("_read_order", F.monotonically_increasing_id())
+    within = Window.partitionBy(*block).orderBy("_read_order")
+    numbered = ordered.withColumn("_pos", F.row_number().over(within) - 1)
+    sizes = numbered.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("_n").over(
+                Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    ).select(*block, "_offset")
+    return (
+        numbered.join(F.broadcast(offsets), block)
+        .withColumn("line_no", (F.col("_offset") + F.col("_pos") + F.lit(first_id)).cast("bigint"))
+        .drop("_read_order", "_pos", "_offset", *block)
+    )
+
+
+def read_day_partitions(spark: SparkSession, root: str, days) -> DataFrame:
+    """Read an earlier job's day-partitioned Parquet output for ``days`` only.
+
+    The filter is on the partition column, so only those days' folders are
+    listed and read (partition pruning).
+    """
+    return spark.read.parquet(root).where(F.col("day").isin(list(days)))
