@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from hypemeter.model import AttentionModel
 from hypemeter.operators import clusters, reports, scoring, terms, trends
 from hypemeter.operators.tokens import count_terms, normalize_text
+from hypemeter.plans.daily import run_days
+from hypemeter.sinks import text as render
 from hypemeter.sources import catalog, posts
 from hypemeter.sources.tables import Tables
+from hypemeter.streaming.daily import run_stream
 
 # The day the simple scorer and the board archive use when none is given;
 # the busiest day of the bundled sample feeds.
@@ -161,9 +164,7 @@ def entity_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 def dictionary_tuple_text(spark: SparkSession, folder: str) -> DataFrame:
     """The dictionary as '(term,entity_id,weight)' lines."""
-    from hypemeter.sinks.text import dictionary_tuple_lines
-
-    return dictionary_tuple_lines(_model(spark, folder).dictionary)
+    return render.dictionary_tuple_lines(_model(spark, folder).dictionary)
 
 
 def entity_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,9 +329,7 @@ def entity_score_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_text_export(spark: SparkSession, folder: str) -> DataFrame:
     """Daily scores as TAB-separated output lines."""
-    from hypemeter.sinks.text import score_lines
-
-    return score_lines(_model(spark, folder).daily_score)
+    return render.score_lines(_model(spark, folder).daily_score)
 
 
 def entity_simple_score(spark: SparkSession, folder: str, day=SAMPLE_DAY) -> DataFrame:
@@ -382,21 +381,15 @@ def daily_score_run(spark: SparkSession, folder: str, days=(SAMPLE_DAY,)) -> Dat
     The scheduled form is :func:`hypemeter.plans.daily.run_days`, whose day
     defaults to today.
     """
-    from hypemeter.plans.daily import run_days
-
     return run_days(spark, folder, None, days)
 
 
 # -- streams -----------------------------------------------------------------
 def streaming_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-feed daily term counts maintained from post and board line streams."""
-    from hypemeter.streaming.daily import run_stream
-
     return run_stream(spark, folder, "counts").select("feed", "day", "term", "n")
 
 
 def streaming_daily_score(spark: SparkSession, folder: str) -> DataFrame:
     """Daily entity scores maintained from post, board and chart line streams."""
-    from hypemeter.streaming.daily import run_stream
-
     return run_stream(spark, folder, "scores").select("day", "entity_id", "name", "score")
