@@ -127,6 +127,10 @@ hits_v AS (
   SELECT m.day, d.entity_id, d.term, d.weight, m.n, m.n * d.weight AS points
   FROM merged_v m JOIN dictionary_v d ON m.term = d.term
 ),
+folded_hits AS (
+  SELECT m.day, d.entity_id, d.term, d.weight, m.n, m.n * d.weight AS points
+  FROM merged_v m JOIN (SELECT lower(term) AS term, entity_id, weight FROM dictionary_v) d ON m.term = d.term
+),
 -- charts: readable lines, store chart cut to its top 15
 chart_split AS (
   SELECT chart, line, CASE WHEN line = '' THEN [''] ELSE string_split(line, ',') END AS raw FROM chart_lines
