@@ -30,7 +30,12 @@ def java_split(text: Column, sep: Column | str) -> Column:
     parts = F.split(text, regex_literal(sep), -1)
     last_filled = F.array_max(F.transform(parts, lambda x, i: F.when(x != "", i + 1)))
     keep = F.when(F.size(parts) <= 1, 1).otherwise(F.coalesce(last_filled, F.lit(0)))
-    return F.when(text == "", F.array(F.lit(""))).otherwise(F.slice(parts, 1, keep))
+    # most lines end with a filled field; only the others need the trimming scan
+    return (
+        F.when(text == "", F.array(F.lit("")))
+        .when(F.get(parts, F.size(parts) - 1) != "", parts)
+        .otherwise(F.slice(parts, 1, keep))
+    )
 
 
 def strict_day(text: Column) -> Column:
