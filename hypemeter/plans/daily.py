@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from hypemeter.functions.text import double_text
 from hypemeter.model import AttentionModel
 from hypemeter.plans.catalog_export import export_catalog
-from hypemeter.operators import scoring, terms
+from hypemeter.operators import reports, scoring, terms
 from hypemeter.plans.session import output_root
 from hypemeter.sinks import text as render
 from hypemeter.sinks import writers
@@ -119,3 +119,29 @@ def run_days(
     ).where(day_filter)
     writers.write_day_text(render.score_lines(written_scores), f"{out}/scores")
     return written_scores.select("day", "entity_id", "name", "score")
+
+
+def days_with_late_lines(spark: SparkSession, folder: str, fetched_after) -> list[dt.date]:
+    """Days that received lines after their lateness bound and after ``fetched_after``.
+
+    These are the days whose written output misses lines; the list has one
+    entry per calendar day, so collecting it is bounded by the calendar, not
+    by the data.
+    """
+    tables = Tables(spark, folder)
+    late = reports.late_arrivals_by_day(tables.post_lines, tables.feed_sources, tables.board_lines)
+    recent = late.where(F.col("last_fetched_at") > F.lit(fetched_after).cast("timestamp_ntz"))
+    return sorted(r["day"] for r in recent.select("day").distinct().collect())
+
+
+def rerun_late_days(
+    spark: SparkSession, folder: str, out_root: str | None, fetched_after
+) -> list[dt.date]:
+    """Rerun the daily job for every day that got late lines after ``fetched_after``.
+
+    Each rerun replaces only that day's output.  Returns the days rerun.
+    """
+    days = days_with_late_lines(spark, folder, fetched_after)
+    if days:
+        run_days(spark, folder, out_root, days)
+    return days

@@ -8,7 +8,7 @@ import os
 import tempfile
 
 from hypemeter import jobs
-from hypemeter.plans.daily import run_days
+from hypemeter.plans.daily import days_with_late_lines, rerun_late_days, run_days
 from tests import golden
 
 
@@ -50,3 +50,17 @@ def test_registered_run_equals_scores(spark, sf001):
     rows = jobs.daily_score_run(spark, sf001)
     want = jobs.entity_daily_score(spark, sf001).where("day = DATE'2024-11-14'")
     assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_late_days_are_found_and_rerun(spark):
+    tables = golden.sample_tables()
+    rows, schema = tables["post_lines"]
+    # a made-up line for the run day, fetched five days late
+    late_fetch = dt.datetime(2018, 2, 23, 9, 0, 0)
+    tables["post_lines"] = (rows + [("news_wire", "pong pong,pong,2018-02-18", late_fetch)], schema)
+    folder = golden.write_tables(spark, tables)
+    assert days_with_late_lines(spark, folder, dt.datetime(2018, 2, 20)) == [golden.DAY]
+    assert days_with_late_lines(spark, folder, dt.datetime(2018, 2, 24)) == []
+    out = tempfile.mkdtemp(prefix="hypemeter-late-")
+    assert rerun_late_days(spark, folder, out, dt.datetime(2018, 2, 20)) == [golden.DAY]
+    assert os.path.isdir(f"{out}/scores/day=2018-02-18")
