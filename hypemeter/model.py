@@ -99,6 +99,11 @@ class AttentionModel:
             StorageLevel.MEMORY_AND_DISK
         )
 
+    def release(self) -> None:
+        """Drop the in-memory dictionary once no lazy result of this model is needed."""
+        if "dictionary" in self.__dict__:
+            self.dictionary.unpersist()
+
     @cached_property
     def dictionary_rows(self) -> int:
         """Dictionary rows, counted once per job and only up to the broadcast bound."""

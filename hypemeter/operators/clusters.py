@@ -77,6 +77,7 @@ def alias_clusters(dictionary: DataFrame) -> DataFrame:
             .limit(1)
             .count()
         )
+        labels.unpersist()
         labels = updated
         if changed == 0:
             break

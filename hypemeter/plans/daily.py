@@ -118,6 +118,7 @@ def run_days(
         spark, f"{out}/scores_table", SCORES_SCHEMA
     ).where(day_filter)
     writers.write_day_text(render.score_lines(written_scores), f"{out}/scores")
+    model.release()
     return written_scores.select("day", "entity_id", "name", "score")
 
 
