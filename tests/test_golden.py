@@ -94,3 +94,30 @@ def test_text_exports(spark, folder):
     assert "(ow,0,1.0)" in tuples and "(link,3,0.25)" in tuples
     counts = {r["line"] for r in jobs.term_counts_text_export(spark, folder).collect()}
     assert "monster, 3.0" in counts
+
+
+def test_duplicate_alias_and_zero_rank(spark):
+    tables = golden.sample_tables()
+    aliases, schema = tables["alias_lines"]
+    # made-up catalog edits: 'tetris' listed twice for entity 4, a label for it,
+    # and a chart where 'Tetris' only ever sits at rank 0
+    aliases = [(i, "Tetris, tetris, tetris") if i == 4 else (i, line) for i, line in aliases]
+    tables["alias_lines"] = (aliases, schema)
+    labels, lschema = tables["label_lines"]
+    tables["label_lines"] = (labels + [(len(labels), "Tetris\t4")], lschema)
+    charts, cschema = tables["chart_lines"]
+    tables["chart_lines"] = (
+        [c for c in charts if "Tetris" not in c[1]]
+        + [
+            ("portal_top10", "2018-02-18,0,Tetris", golden.FETCH),
+            ("portal_top10", "2018-02-18,0,tetris", golden.FETCH),
+            ("store_top50", "2018-02-18,5,tetris", golden.FETCH),
+        ],
+        cschema,
+    )
+    folder = golden.write_tables(spark, tables)
+    mention = _scores(jobs.entity_mention_score(spark, folder))
+    assert mention[4] == 4.0  # tetris counted 2 in the forum, once per listing
+    # 'Tetris' only at rank 0 earns nothing; 'tetris' at ranks 0 and 5 earns 100 / 2.5 once
+    assert _scores(jobs.entity_chart_score(spark, folder))[4] == 40.0
+    assert _scores(jobs.entity_daily_score(spark, folder))[4] == 44.0
