@@ -69,6 +69,9 @@ class DailyStreamState:
     """Partial day totals, the stream clock and closed days, kept as Parquet under ``root``.
 
     ``mode`` is 'counts' (per-feed term counts) or 'scores' (entity scores).
+    ``disorder_hours`` is how far arrival may run behind fetch order: a day
+    closes only once the clock has passed its bound by that much, so a line
+    fetched in time but delivered up to that late still counts.
     """
 
     def __init__(
@@ -79,12 +82,14 @@ class DailyStreamState:
         output: str,
         mode: str = "counts",
         lateness_days: int = LATENESS_DAYS,
+        disorder_hours: int = 0,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.output = output.rstrip("/")
         self.mode = mode
         self.lateness_days = lateness_days
+        self.disorder_hours = disorder_hours
         self.tables = Tables(spark, catalog_folder)
         self.dictionary = catalog.entity_dictionary(
             self.tables.alias_lines, self.tables.keyword_lines
@@ -174,7 +179,11 @@ class DailyStreamState:
             days = days.unionByName(chart_part.select("day"))
         due = days.distinct().join(F.broadcast(self._closed_days()), "day", "left_anti")
         if not close_all:
-            due = due.where(deadline(F.col("day"), self.lateness_days) <= F.lit(clock))
+            # a day closes once the clock has passed its bound by the allowed disorder
+            closing = deadline(F.col("day"), self.lateness_days) + F.make_dt_interval(
+                F.lit(0), F.lit(self.disorder_hours)
+            )
+            due = due.where(closing <= F.lit(clock))
         # freeze the set of days closed by this call before writing anything
         due = F.broadcast(due.checkpoint())
         whole = (
@@ -215,6 +224,7 @@ def run_stream(
     lateness_days: int = LATENESS_DAYS,
     max_files_per_trigger: int | None = None,
     close_all: bool = True,
+    disorder_hours: int = 0,
 ) -> DataFrame:
     """Read all lines currently available as a stream, update the state and return the output.
 
@@ -224,7 +234,9 @@ def run_stream(
     """
     base = state_root or f"{checkpoint_dir(spark).rstrip('/')}/streams/{mode}-{uuid.uuid4().hex}"
     out = output or f"{base}/output"
-    state = DailyStreamState(spark, folder, f"{base}/state", out, mode, lateness_days)
+    state = DailyStreamState(
+        spark, folder, f"{base}/state", out, mode, lateness_days, disorder_hours
+    )
     kinds = STREAMED if mode == "scores" else ("post_lines", "board_lines")
     query = (
         line_stream(spark, folder, kinds, max_files_per_trigger)

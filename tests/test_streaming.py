@@ -112,3 +112,36 @@ def test_stream_scores_equal_batch_and_resume(spark):
     want = sorted((r["day"], r["entity_id"], r["name"], round(r["score"], 9)) for r in scores.collect())
     assert got == want
     assert {d for d, _, _, _ in got} == {D1, D2}
+
+
+def _write_chunks(spark, chunks):
+    """Post lines appended chunk by chunk in the given (arrival) order; other tables whole."""
+    tables = golden.sample_tables()
+    folder = tempfile.mkdtemp(prefix="hypemeter-disorder-")
+    for name, (rows, schema) in tables.items():
+        path = os.path.join(folder, f"{name}.parquet")
+        if name == "post_lines":
+            for chunk in chunks:
+                spark.createDataFrame(chunk, schema).coalesce(1).write.mode("append").parquet(path)
+        elif name in ("board_lines", "chart_lines"):
+            spark.createDataFrame([], schema).coalesce(1).write.parquet(path)
+        else:
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+    return folder
+
+
+def test_disorder_allowance(spark):
+    # made-up lines: the second chunk runs the clock past D1's bound before an
+    # in-time D1 line is delivered
+    chunks = [
+        [("news_wire", "overwatch overwatch ,x,2018-02-18", _ts(D1, 5))],
+        [("news_wire", "zelda zelda ,x,2018-02-19", _ts(D1, 80))],
+        [("news_wire", "monster monster ,x,2018-02-18", _ts(D1, 60))],
+    ]
+    folder = _write_chunks(spark, chunks)
+    strict = run_stream(spark, folder, "counts", max_files_per_trigger=1)
+    strict_terms = {(r["day"], r["term"]) for r in strict.collect()}
+    assert (D1, "monster") not in strict_terms and (D1, "overwatch") in strict_terms
+    lenient = run_stream(spark, folder, "counts", max_files_per_trigger=1, disorder_hours=24)
+    lenient_terms = {(r["day"], r["term"]) for r in lenient.collect()}
+    assert {(D1, "monster"), (D1, "overwatch"), (D2, "zelda")} <= lenient_terms
