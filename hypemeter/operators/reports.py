@@ -9,9 +9,9 @@ from hypemeter.plans.joins import bounded_broadcast
 from hypemeter.sources.charts import parse_chart_lines
 from hypemeter.sources.posts import (
     BOARD_SOURCE,
-    _split_post_lines,
     board_posts,
     feed_posts,
+    split_post_lines,
 )
 
 LATENESS_DAYS = 2
@@ -43,7 +43,7 @@ def source_quality_report(post_lines: DataFrame, feed_sources: DataFrame) -> Dat
     Lines are first pre-aggregated per (source, line) so repeats are counted
     without moving whole lines through a second shuffle.
     """
-    split = _split_post_lines(post_lines, feed_sources)
+    split = split_post_lines(post_lines, feed_sources)
     known = F.col("feed").isNotNull()
     three = F.col("n_fields") == 3
     flags = split.select(

@@ -26,7 +26,7 @@ BOARD_SOURCE = "board"
 SOURCE_LAYOUT_MAX_ROWS = 10_000
 
 
-def _split_post_lines(post_lines: DataFrame, feed_sources: DataFrame) -> DataFrame:
+def split_post_lines(post_lines: DataFrame, feed_sources: DataFrame) -> DataFrame:
     """Attach each line's layout and its fields; unknown sources keep null feed and fields."""
     layout = bounded_broadcast(
         feed_sources.select("source", "feed", "sep"), SOURCE_LAYOUT_MAX_ROWS
@@ -51,7 +51,7 @@ def feed_posts(post_lines: DataFrame, feed_sources: DataFrame) -> DataFrame:
     date; such posts match no run day.  Lines of sources missing from the
     layout table are dropped.  Repeated lines give repeated rows.
     """
-    split = _split_post_lines(post_lines, feed_sources)
+    split = split_post_lines(post_lines, feed_sources)
     return split.where(F.col("n_fields") == POST_FIELDS).select(
         "source",
         "feed",
@@ -69,7 +69,7 @@ def post_line_rejects(post_lines: DataFrame, feed_sources: DataFrame) -> DataFra
     'fields' (other than 3 fields after the split) or 'day' (3 fields but
     the third is not exactly a real yyyy-MM-dd date).
     """
-    split = _split_post_lines(post_lines, feed_sources)
+    split = split_post_lines(post_lines, feed_sources)
     reason = (
         F.when(F.col("feed").isNull(), F.lit("source"))
         .when(F.col("n_fields") != POST_FIELDS, F.lit("fields"))
@@ -88,7 +88,8 @@ def post_line_rejects(post_lines: DataFrame, feed_sources: DataFrame) -> DataFra
     )
 
 
-def _split_board_lines(board_lines: DataFrame) -> DataFrame:
+def split_board_lines(board_lines: DataFrame) -> DataFrame:
+    """Board lines with their comma-split fields and field count."""
     return (
         spread(board_lines)
         .select("*", once(java_split(F.col("line"), ",")).alias("fields"))
@@ -98,7 +99,7 @@ def _split_board_lines(board_lines: DataFrame) -> DataFrame:
 
 def board_posts(board_lines: DataFrame) -> DataFrame:
     """Typed board posts with their extra fields; lines with fewer than 4 fields are rejected."""
-    split = _split_board_lines(board_lines)
+    split = split_board_lines(board_lines)
     return split.where(F.col("n_fields") >= BOARD_MIN_FIELDS).select(
         F.get("fields", 0).alias("post_no"),
         strict_day(F.get("fields", 1)).alias("day"),
@@ -113,7 +114,7 @@ def board_posts(board_lines: DataFrame) -> DataFrame:
 
 def board_line_rejects(board_lines: DataFrame) -> DataFrame:
     """Board lines too short to use (fewer than 4 fields), with their field count."""
-    split = _split_board_lines(board_lines)
+    split = split_board_lines(board_lines)
     return split.where(F.col("n_fields") < BOARD_MIN_FIELDS).select(
         "line", "fetched_at", F.lit("fields").alias("reason"), "n_fields"
     )
@@ -148,7 +149,7 @@ def board_day_archive(board_lines: DataFrame, days: list) -> DataFrame:
     text; lines with fewer than 4 fields are rejected.
     """
     day_texts = [str(d) for d in days]
-    split = _split_board_lines(board_lines).where(F.col("n_fields") >= BOARD_MIN_FIELDS)
+    split = split_board_lines(board_lines).where(F.col("n_fields") >= BOARD_MIN_FIELDS)
     return split.where(F.get("fields", 1).isin(day_texts)).select(
         F.to_date(F.get("fields", 1)).alias("day"),
         F.array_join("fields", ", ").alias("record"),

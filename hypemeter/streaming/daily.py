@@ -20,6 +20,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,7 +111,8 @@ class DailyStreamState:
     # -- one micro-batch -----------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add a micro-batch's lines to the partial day totals, then close due days."""
-        lines = batch.where(F.col("fetched_at").isNotNull())
+        # the batch feeds several writes and counts: read and parse it once
+        lines = batch.where(F.col("fetched_at").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
         post_rows = lines.where(F.col("kind") == "post_lines").select("source", "line", "fetched_at")
         board_rows = lines.where(F.col("kind") == "board_lines").select("line", "fetched_at")
         closed = F.broadcast(self._closed_days().withColumn("is_closed", F.lit(True)))
@@ -118,8 +120,10 @@ class DailyStreamState:
             "is_closed"
         ).isNull()
 
-        dated = posts.dated_posts(post_rows, self.tables.feed_sources, board_rows).join(
-            closed, "day", "left"
+        dated = (
+            posts.dated_posts(post_rows, self.tables.feed_sources, board_rows)
+            .join(closed, "day", "left")
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
         partial = (
             count_terms(dated.where(in_time), self.dictionary, small=self.lookup_small)
@@ -148,6 +152,8 @@ class DailyStreamState:
             n_dropped += parsed.where(~in_time).count()
 
         clock = lines.agg(F.max("fetched_at")).first()[0]
+        dated.unpersist()
+        lines.unpersist()
         self.spark.createDataFrame(
             [(batch_id, clock, n_dropped)], _PROGRESS_SCHEMA
         ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
