@@ -12,6 +12,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # input splits and post-shuffle partitions of about 128 MB each
+    "spark.sql.files.maxPartitionBytes": "134217728",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "134217728",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
@@ -44,3 +47,13 @@ def output_root(spark: SparkSession) -> str:
     if folder:
         return folder
     return checkpoint_dir(spark).rstrip("/") + "/hypemeter-output"
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 << 20, cores: int = 1) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for an input of ``input_bytes``.
+
+    Term counting shuffles far less than it reads (partial aggregation), so
+    one partition per ``target_bytes`` of raw input is an upper bound that
+    adaptive execution then coalesces; never fewer than the cores.
+    """
+    return max(cores, -(-input_bytes // target_bytes))
