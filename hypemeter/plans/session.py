@@ -49,11 +49,17 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/") + "/hypemeter-output"
 
 
-def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 << 20, cores: int = 1) -> int:
+def shuffle_partitions_for(
+    input_bytes: int,
+    target_bytes: int = 128 << 20,
+    cores: int = 1,
+    max_partitions: int = 100_000,
+) -> int:
     """A starting ``spark.sql.shuffle.partitions`` for an input of ``input_bytes``.
 
     Term counting shuffles far less than it reads (partial aggregation), so
     one partition per ``target_bytes`` of raw input is an upper bound that
-    adaptive execution then coalesces; never fewer than the cores.
+    adaptive execution then coalesces; never fewer than the cores, and at
+    most ``max_partitions`` (map output statuses grow with the count).
     """
-    return max(cores, -(-input_bytes // target_bytes))
+    return min(max_partitions, max(cores, -(-input_bytes // target_bytes)))
