@@ -22,7 +22,7 @@ from hypemeter.operators.tokens import (
     noun_lookup,
     tokenize,
 )
-from hypemeter.plans.joins import fits_broadcast
+from hypemeter.plans.joins import bounded_count, fits_broadcast
 from hypemeter.sources import catalog, charts, posts
 from hypemeter.sources.tables import Tables
 
@@ -106,9 +106,8 @@ class AttentionModel:
 
     @cached_property
     def dictionary_rows(self) -> int:
-        """Dictionary rows, counted once per job and only up to the broadcast bound."""
-        bound = scoring.DICTIONARY_MAX_ROWS
-        return self.dictionary.limit(bound + 1).count()
+        """Dictionary rows, counted only up to the broadcast bound."""
+        return bounded_count(self.dictionary, scoring.DICTIONARY_MAX_ROWS)
 
     @cached_property
     def dictionary_small(self) -> bool:
