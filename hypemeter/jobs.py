@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hypemeter.model import AttentionModel
 from hypemeter.operators import clusters, reports, scoring, terms, trends
-from hypemeter.operators.tokens import count_terms, normalize_text
+from hypemeter.operators.tokens import count_terms, normalize_text, tag_words
 from hypemeter.plans.daily import run_days
 from hypemeter.sinks import text as render
 from hypemeter.sources import catalog, posts
@@ -73,6 +73,13 @@ def post_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return _model(spark, folder).tokens
 
 
+def korean_morphology_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of every dated news and forum post with a part-of-speech tag."""
+    m = _model(spark, folder)
+    posts = m.feed_posts.where(F.col("day").isNotNull())
+    return tag_words(posts, m.dictionary, small=m.noun_lookup_small)
+
+
 def news_term_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Daily news term counts, terms seen more than once."""
     return terms.one_feed_counts(_model(spark, folder).feed_counts, "news")

@@ -152,3 +152,62 @@ DEFAULT_NORMALIZE_RULES = (
     # runs of white space -> one space
     ("\\s{2,}", " "),
 )
+
+
+# Word classes of the full tagging, tried in this order.
+URL = "URL"
+NUMBER = "Number"
+JOSA = "Josa"
+KOREAN_PARTICLE = "KoreanParticle"
+PUNCTUATION = "Punctuation"
+_WORD_PATTERN = (
+    "https?://\\S+"
+    f"|[{HANGUL_SYLLABLES}]+"
+    f"|[{LATIN_LETTERS}]+"
+    "|[0-9]+(?:[.,][0-9]+)*"
+    "|[ㄱ-ㆎ]+"
+    f"|[^\\s{LATIN_LETTERS}0-9{HANGUL_SYLLABLES}ㄱ-ㆎ]+"
+)
+
+
+def tag_words(
+    posts: DataFrame, dictionary: DataFrame, keep=("feed", "source", "day"), small: bool | None = None
+) -> DataFrame:
+    """Every word of ``title || body`` with a part-of-speech tag, in text order.
+
+    A stand-in for a Korean morphological analyzer: links are ``URL``,
+    digit groups ``Number``, Latin runs ``Alpha``, runs of bare jamo
+    (laughter, crying) ``KoreanParticle`` and other symbols ``Punctuation``.
+    A Hangul run splits into its noun (as in :func:`tokenize`, ``Noun``) and
+    the particle after it (``Josa``).  ``position`` numbers the words of a
+    post from 0; a noun and its particle share the position of their run.
+    """
+    text = F.concat(F.coalesce("title", F.lit("")), F.coalesce("body", F.lit("")))
+    words = posts.select(
+        *keep,
+        F.posexplode(F.regexp_extract_all(text, F.lit(_WORD_PATTERN), 0)).alias("position", "run"),
+    )
+    lookup = bounded_broadcast(noun_lookup(dictionary), NOUN_LOOKUP_MAX_ROWS, small)
+    run = F.col("run")
+    is_hangul = run.rlike(f"^[{HANGUL_SYLLABLES}]")
+    noun = F.when(F.col("noun").isNotNull(), F.col("noun")).otherwise(strip_trailing_particle(run))
+    rest = F.substring(run, F.length(noun) + 1, 1 << 20)
+    other_tag = (
+        F.when(run.rlike("^https?://"), F.lit(URL))
+        .when(run.rlike("^[0-9]"), F.lit(NUMBER))
+        .when(run.rlike(f"^[{LATIN_LETTERS}]"), F.lit(ALPHA))
+        .when(run.rlike("^[ㄱ-ㆎ]"), F.lit(KOREAN_PARTICLE))
+        .otherwise(F.lit(PUNCTUATION))
+    )
+    parts = F.when(
+        is_hangul,
+        F.array(
+            F.struct(noun.alias("word"), F.lit(NOUN).alias("pos")),
+            F.struct(rest.alias("word"), F.lit(JOSA).alias("pos")),
+        ),
+    ).otherwise(F.array(F.struct(run.alias("word"), other_tag.alias("pos"))))
+    return (
+        words.join(lookup, "run", "left")
+        .select(*keep, "position", F.inline(parts))
+        .where(F.col("word") != "")
+    )

@@ -75,3 +75,25 @@ def test_hangul_nouns(spark):
     assert sorted((r["term"], r["pos"]) for r in rows) == sorted(
         [("오버워치", "Noun"), ("젤다", "Noun"), ("롤", "Noun"), ("롤러코스터", "Noun"), ("abcÀé", "Alpha")]
     )
+
+
+def test_tag_words(spark):
+    from hypemeter.operators.tokens import tag_words
+
+    # made-up post text and dictionary for the test
+    posts = spark.createDataFrame(
+        [("news", "s", dt.date(2024, 1, 1), "오버워치를 봤다 ㅋㅋㅋ ", "Over 3.5점!! https://x.test/a 롤에서")],
+        "feed string, source string, day date, title string, body string",
+    )
+    dictionary = spark.createDataFrame(
+        [("오버워치", 1, 1.0), ("롤", 2, 1.0)], "term string, entity_id long, weight double"
+    )
+    got = sorted((r["position"], r["pos"], r["word"]) for r in tag_words(posts, dictionary).collect())
+    assert got == sorted(
+        [
+            (0, "Noun", "오버워치"), (0, "Josa", "를"), (1, "Noun", "봤다"),
+            (2, "KoreanParticle", "ㅋㅋㅋ"), (3, "Alpha", "Over"), (4, "Number", "3.5"),
+            (5, "Noun", "점"), (6, "Punctuation", "!!"), (7, "URL", "https://x.test/a"),
+            (8, "Noun", "롤"), (8, "Josa", "에서"),
+        ]
+    )
