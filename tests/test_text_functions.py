@@ -14,7 +14,7 @@ from hypemeter.functions.text import (
     strict_day,
     strip_leading_space,
 )
-from hypemeter.operators.tokens import tokenize
+from hypemeter.operators.tokens import tag_words, tokenize
 
 
 def _one(spark, value, expr, schema="s string"):
@@ -78,8 +78,6 @@ def test_hangul_nouns(spark):
 
 
 def test_tag_words(spark):
-    from hypemeter.operators.tokens import tag_words
-
     # made-up post text and dictionary for the test
     posts = spark.createDataFrame(
         [("news", "s", dt.date(2024, 1, 1), "오버워치를 봤다 ㅋㅋㅋ ", "Over 3.5점!! https://x.test/a 롤에서")],
