@@ -48,6 +48,9 @@ def alias_clusters(dictionary: DataFrame) -> DataFrame:
     """(entity_id, cluster_id, size): cluster_id is the least entity id of the component."""
     spark = dictionary.sparkSession
     checkpoint_dir(spark)
+    # the graph has one node per catalog entity: a partition per core is plenty,
+    # and keeps checkpoints and rounds from fanning out to many empty tasks
+    parts = spark.sparkContext.defaultParallelism
     pairs = dictionary.select("term", "entity_id").distinct()
     nodes = pairs.select(F.col("entity_id").alias("node")).distinct()
     hubs = (
@@ -61,11 +64,12 @@ def alias_clusters(dictionary: DataFrame) -> DataFrame:
         .where(F.col("entity_id") != F.col("hub"))
         .select(F.col("entity_id").alias("src"), F.col("hub").alias("dst"))
         .distinct()
+        .coalesce(parts)
         .checkpoint()
     )
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    labels = nodes.select("node", F.col("node").alias("label")).coalesce(parts).checkpoint()
     for round_no in range(1, MAX_ROUNDS + 1):
-        updated = _propagate(edges, labels)
+        updated = _propagate(edges, labels).coalesce(parts)
         if round_no % CHECKPOINT_EVERY == 0:
             updated = updated.checkpoint()
         else:
