@@ -16,7 +16,7 @@ partitioning and input order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hypemeter.plans.joins import bounded_broadcast
@@ -30,9 +30,10 @@ DICTIONARY_MAX_ROWS = 2_000_000
 LABELS_MAX_ROWS = 2_000_000
 
 
-def exact_sum(col) -> F.Column:
-    """Order-independent sum of doubles, returned as a double."""
-    return F.sum(F.col(col).cast(EXACT) if isinstance(col, str) else col.cast(EXACT)).cast("double")
+def exact_sum(col: Column | str) -> Column:
+    """Order-independent sum of doubles (added as decimals), returned as a double."""
+    value = F.col(col) if isinstance(col, str) else col
+    return F.sum(value.cast(EXACT)).cast("double")
 
 
 def dictionary_hits(merged: DataFrame, dictionary: DataFrame, small: bool | None = None) -> DataFrame:
