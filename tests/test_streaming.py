@@ -17,7 +17,7 @@ from hypemeter.operators.scoring import daily_score, chart_score, dictionary_hit
 from hypemeter.operators.terms import feed_term_counts, merged_term_counts
 from hypemeter.operators.tokens import tokenize
 from hypemeter.sources.tables import Tables
-from hypemeter.streaming.daily import run_stream
+from hypemeter.streaming.daily import DailyStreamState, run_stream
 from tests import golden
 
 D1 = dt.date(2018, 2, 18)
@@ -145,3 +145,12 @@ def test_disorder_allowance(spark):
     lenient = run_stream(spark, folder, "counts", max_files_per_trigger=1, disorder_hours=24)
     lenient_terms = {(r["day"], r["term"]) for r in lenient.collect()}
     assert {(D1, "monster"), (D1, "overwatch"), (D2, "zelda")} <= lenient_terms
+
+
+def test_dropped_lines_are_counted(spark, folder):
+    base = tempfile.mkdtemp(prefix="hypemeter-dropped-")
+    run_stream(spark, folder, "counts", state_root=base)
+    state = DailyStreamState(spark, folder, f"{base}/state", f"{base}/output", "counts")
+    # dark@72h and zelda@80h posts and the pong@90h board line miss their bound;
+    # the line without a fetch time is ignored, not counted
+    assert state.dropped_lines() == 3
