@@ -44,15 +44,26 @@ def stream_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parque[t]"
 
 
-def line_stream(spark: SparkSession, folder: str, kinds=STREAMED, max_files_per_trigger=None) -> DataFrame:
-    """One streaming DataFrame of raw lines: kind, source, chart, line, fetched_at."""
+def line_stream(
+    spark: SparkSession,
+    folder: str,
+    kinds=STREAMED,
+    max_files_per_trigger=None,
+    paths: dict[str, str] | None = None,
+) -> DataFrame:
+    """One streaming DataFrame of raw lines: kind, source, chart, line, fetched_at.
+
+    Each kind is read from ``paths[kind]`` when given (a folder that keeps
+    receiving Parquet files), else from ``<folder>/<kind>.parquet``.
+    """
     frames = []
     for kind in kinds:
-        schema = spark.read.parquet(f"{folder.rstrip('/')}/{kind}.parquet").schema
+        path = (paths or {}).get(kind) or stream_path(folder, kind)
+        schema = spark.read.parquet(path).schema
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        df = reader.parquet(stream_path(folder, kind))
+        df = reader.parquet(path)
         cols = {c: (F.col(c) if c in df.columns else F.lit(None).cast("string")) for c in LINE_COLUMNS[1:]}
         frames.append(
             df.select(
@@ -231,12 +242,16 @@ def run_stream(
     max_files_per_trigger: int | None = None,
     close_all: bool = True,
     disorder_hours: int = 0,
+    paths: dict[str, str] | None = None,
 ) -> DataFrame:
     """Read all lines currently available as a stream, update the state and return the output.
 
     With ``close_all`` the input is taken as complete and every open day is
     emitted at the end; otherwise only days whose bound has passed are.
     Calling again with the same ``state_root`` resumes from the checkpoint.
+    ``paths`` maps a streamed table (post_lines, board_lines, chart_lines) to
+    the folder its files arrive in; the catalog tables are read from
+    ``folder``.
     """
     base = state_root or f"{checkpoint_dir(spark).rstrip('/')}/streams/{mode}-{uuid.uuid4().hex}"
     out = output or f"{base}/output"
@@ -245,7 +260,7 @@ def run_stream(
     )
     kinds = STREAMED if mode == "scores" else ("post_lines", "board_lines")
     query = (
-        line_stream(spark, folder, kinds, max_files_per_trigger)
+        line_stream(spark, folder, kinds, max_files_per_trigger, paths)
         .writeStream.foreachBatch(state.process_batch)
         .option("checkpointLocation", f"{base}/offsets")
         .trigger(availableNow=True)
