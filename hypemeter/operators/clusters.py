@@ -3,9 +3,7 @@
 Two entities are linked when some non-empty term maps to both.  Instead of
 emitting all entity pairs of a term (quadratic for a widely shared term),
 each term links its entities to the term's smallest entity: a star with one
-edge per (term, entity).  Components then come from iterated min-label
-propagation with pointer jumping; the lineage is cut every few rounds with a
-reliable checkpoint in the shared checkpoint folder.
+edge per (term, entity).
 """
 
 from __future__ import annotations
@@ -13,79 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hypemeter.plans.session import checkpoint_dir
-
-MAX_ROUNDS = 64
-CHECKPOINT_EVERY = 3
-
-
-def _propagate(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """One round: each node takes the least label among itself and its neighbours,
-    then jumps to the label of that label."""
-    via_src = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-        F.col("src").alias("node"), "label"
-    )
-    via_dst = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
-        F.col("dst").alias("node"), "label"
-    )
-    stepped = (
-        labels.unionByName(via_src)
-        .unionByName(via_dst)
-        .groupBy("node")
-        .agg(F.min("label").alias("label"))
-    )
-    jumped = stepped.alias("a").join(
-        stepped.select(F.col("node").alias("jnode"), F.col("label").alias("jlabel")),
-        F.col("a.label") == F.col("jnode"),
-        "left",
-    )
-    return jumped.select(
-        "node", F.least(F.col("label"), F.coalesce("jlabel", F.col("label"))).alias("label")
-    )
+from hypemeter.operators.components import connected_components
 
 
 def alias_clusters(dictionary: DataFrame) -> DataFrame:
     """(entity_id, cluster_id, size): cluster_id is the least entity id of the component."""
-    spark = dictionary.sparkSession
-    checkpoint_dir(spark)
-    # the graph has one node per catalog entity: a partition per core is plenty,
-    # and keeps checkpoints and rounds from fanning out to many empty tasks
-    parts = spark.sparkContext.defaultParallelism
     pairs = dictionary.select("term", "entity_id").distinct()
-    nodes = pairs.select(F.col("entity_id").alias("node")).distinct()
-    hubs = (
-        pairs.where(F.col("term") != "")
-        .groupBy("term")
-        .agg(F.min("entity_id").alias("hub"))
-    )
-    edges = (
-        pairs.where(F.col("term") != "")
-        .join(hubs, "term")
-        .where(F.col("entity_id") != F.col("hub"))
-        .select(F.col("entity_id").alias("src"), F.col("hub").alias("dst"))
-        .distinct()
-        .coalesce(parts)
-        .checkpoint()
-    )
-    labels = nodes.select("node", F.col("node").alias("label")).coalesce(parts).checkpoint()
-    for round_no in range(1, MAX_ROUNDS + 1):
-        updated = _propagate(edges, labels).coalesce(parts)
-        if round_no % CHECKPOINT_EVERY == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.cache()
-        changed = (
-            updated.alias("u")
-            .join(labels.alias("l"), "node")
-            .where(F.col("u.label") != F.col("l.label"))
-            .limit(1)
-            .count()
-        )
-        labels.unpersist()
-        labels = updated
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("entity_id"), F.col("label").alias("cluster_id"), "size"
+    shared = pairs.where(F.col("term") != "")
+    hubs = shared.groupBy("term").agg(F.min("entity_id").alias("dst"))
+    linked = shared.join(hubs, "term").select(F.col("entity_id").alias("src"), "dst")
+    alone = pairs.select(F.col("entity_id").alias("src"), F.col("entity_id").alias("dst"))
+    labels = connected_components(linked.unionByName(alone))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("entity_id"), F.col("component").alias("cluster_id"), "size"
     )
