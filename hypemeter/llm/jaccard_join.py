@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from hypemeter.llm.words import slices, split_words, starts
 from hypemeter.operators.components import connected_components
+from hypemeter.plans.joins import bounded_broadcast
 from hypemeter.plans.scratch import stored
 
 # Frequent shingles that are told apart by count when pivots are ordered; the
@@ -151,14 +152,16 @@ def _sets(size: int):
 
 def _measure(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(a, b, distance, linked) of set pairs, from their whole sets."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("sb"))
+    # few pairs are sent to the sets, so that only the sets they name are moved
+    pairs = bounded_broadcast(pairs)
+    left = sets.withColumnsRenamed({"set_id": "a", "shingles": "sa"}).join(pairs, "a")
+    right = sets.withColumnsRenamed({"set_id": "b", "shingles": "sb"}).join(pairs, "b")
     common = F.size(F.array_intersect("sa", "sb"))
     union = F.size("sa") + F.size("sb") - F.col("common")
     return (
-        pairs.join(left, "a")
-        .join(right, "b")
-        .select("a", "b", common.alias("common"), union.alias("union"))
+        left.join(right, ["a", "b"])
+        .select("a", "b", "sa", "sb", common.alias("common"))
+        .select("a", "b", "common", union.alias("union"))
         .select(
             "a",
             "b",
@@ -186,7 +189,7 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             "region-pivots",
         )
         ends = F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")
-        near = reach.where(F.col("apart") <= radius + 1e-9).select(*ends).distinct()
+        near = stored(reach.where(F.col("apart") <= radius + 1e-9).select(*ends).distinct(), "near-pairs")
         measured = stored(_measure(near, sets, percent), "set-distances")
         links = measured.where("linked").select("a", "b")
         found = links if found is None else found.unionByName(links)
@@ -244,24 +247,27 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     rank = (np.uint64(1) << np.uint64(63)) + np.arange(len(top), 0, -1).astype(np.uint64)
     by_value = np.argsort(values)
     frequent = spark.sparkContext.broadcast((values[by_value], rank[by_value]))
-    placed = docs.mapInArrow(*_place(shingle_words, percent, frequent)).repartition("region")
-    shared = (
-        placed.groupBy("region")
-        .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+    placed = docs.mapInArrow(*_place(shingle_words, percent, frequent))
+    whole = Window.partitionBy("region")
+    members = stored(
+        placed.select("*", F.min("set_id").over(whole).alias("low"), F.max("set_id").over(whole).alias("high"))
         .where("low < high")
-        .select("region")
+        .select("region", "set_id", "n")
+        .distinct(),
+        "region-members",
     )
-    members = stored(placed.join(shared, "region").distinct(), "region-members")
     # one document stands for each set that shares a region
-    stands = (
+    stands = stored(
         own.where("n_shingles > 0")
         .join(members.select("set_id").distinct(), "set_id", "left_semi")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"))
+        .agg(F.min("doc_id").alias("doc_id")),
+        "set-documents",
     )
+    texts = docs.join(bounded_broadcast(stands), "doc_id").select("set_id", "text")
     sets = stored(
-        docs.join(stands, "doc_id").select("set_id", "text").mapInArrow(*_sets(shingle_words)), "shingle-sets"
-    ).dropDuplicates(["set_id"])
+        texts.mapInArrow(*_sets(shingle_words)).dropDuplicates(["set_id"]), "shingle-sets"
+    )
     links = _links(members, sets, percent)
     groups = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     grouped = stored(

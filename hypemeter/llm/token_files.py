@@ -31,6 +31,7 @@ ESCAPE = 15
 SELECTOR_IDS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 SELECTOR_BITS = 60 // SELECTOR_IDS
 END_ID = 1
+SLICE_BYTES = 6 << 20
 
 TOKEN_SCHEMA = "doc_id long, n_tokens long, words binary, blocks binary"
 
@@ -48,24 +49,19 @@ def pack(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     begin = np.repeat(run_start, blocks_per_run) + block_no * BLOCK
     end = np.minimum(begin + BLOCK, np.repeat(run_start + counts, blocks_per_run))
     # the selector of a word that starts at each id: the first whose ids all fit
-    selector = np.full(len(ids), ESCAPE, dtype=np.int64)
+    selector = np.full(len(ids), ESCAPE, dtype=np.int8)
     padded = np.concatenate([ids, np.zeros(60, dtype=np.uint64)])
-    widest = padded[: len(ids)].copy()
-    reach = 1
-    largest = {}
-    for n in sorted(set(SELECTOR_IDS.tolist())):
-        for k in range(reach, n):
+    widest, reach = padded[: len(ids)].copy(), 1
+    for s in range(len(SELECTOR_IDS) - 1, -1, -1):  # more and more ids a word; the last that fits stays
+        for k in range(reach, int(SELECTOR_IDS[s])):
             np.maximum(widest, padded[k : k + len(ids)], out=widest)
-        reach = n
-        largest[n] = widest.copy() if n > 1 else padded[: len(ids)].copy()
-    for s in range(len(SELECTOR_IDS) - 1, -1, -1):
-        fits = largest[int(SELECTOR_IDS[s])] < np.uint64(1) << np.uint64(SELECTOR_BITS[s])
-        selector[fits] = s
+        reach = int(SELECTOR_IDS[s])
+        selector[widest < np.uint64(1) << np.uint64(SELECTOR_BITS[s])] = s
     made, owner, order = [], [], []
     position, active, step = begin.copy(), np.flatnonzero(begin < end), 0
     while len(active):
         at, stop = position[active], end[active]
-        chosen = selector[at]
+        chosen = selector[at].astype(np.int64)
         # a word may not reach into the next block: take the widest count that is left
         left = stop - at
         for s in range(len(SELECTOR_IDS)):
@@ -147,7 +143,7 @@ def encode_documents(docs: DataFrame, definition: str, end_id: int = END_ID) ->
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(definition)
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             ids, counts = tokenizer.encode(part.column("text"))
             full = np.full(len(ids) + len(counts), end_id, dtype=np.uint64)
             inside = np.ones(len(full), dtype=bool)
