@@ -7,12 +7,13 @@ document could serve as a pivot, so the space is cut in two steps:
 1. The first pivots are single shingles, rarest first.  A set's home region
    is that of its first shingle.  A set within the radius can miss only so
    many of its neighbour's shingles, which gives the window of further
-   regions it is copied to; any two linked sets then share a region.
+   regions it is copied to; any two linked sets then share a region.  Regions
+   are split further by size, which linked sets nearly share.
 2. Inside a region, documents become pivots.  Members within the radius of a
    pivot are linked through it.  By the triangle inequality they need no
    further comparison unless another member lies within the radius of their
    distance to the pivot.  What is left of a region is joined again, with
-   twice as many pivots, until nothing is left.
+   twice as many pivots, until all its members are connected or compared.
 
 Equal sets count as one throughout, and the result is the connected groups,
 so a group of thousands of copies costs a comparison each, not all pairs.
@@ -171,6 +172,29 @@ def _measure(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _by_size(members: DataFrame, percent: int) -> DataFrame:
+    """Regions split into size classes as wide as linked sets may differ.
+
+    Linked sets lie in one class or two neighbouring ones, so each set also
+    joins the class above its own.
+    """
+    level = F.floor(F.log(F.col("n").cast("double")) / -F.log(F.lit(percent / 100 - 1e-9))).cast("int")
+    both = F.array(F.xxhash64("region", level), F.xxhash64("region", level + 1))
+    split = members.select(F.explode(both).alias("region"), "set_id", "n")
+    ends = split.groupBy("region").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+    return split.join(ends.where("low < high").select("region"), "region", "left_semi")
+
+
+def _unconnected(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` of the regions that still hold sets of different groups."""
+    groups = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    known = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        "region", F.coalesce("component", "set_id").alias("component")
+    )
+    ends = known.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.join(ends.where("low < high").select("region"), "region", "left_semi")
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect the same sets as all links inside the regions."""
     radius = 1 - percent / 100
@@ -214,8 +238,9 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .drop("settled")
             .join(lead.select("region", F.col("pivot").alias("set_id")), ["region", "set_id"], "left_anti")
         )
-        crowded = left.groupBy("region").count().where("count > 1").select("region")
-        members = stored(left.join(crowded, "region", "left_semi"), "region-members")
+        members = stored(left, "region-members")
+        if not members.isEmpty():
+            members = stored(_unconnected(members, found), "region-members")
         if members.isEmpty():
             return found.distinct()
         pivots *= 2
@@ -249,13 +274,13 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     frequent = spark.sparkContext.broadcast((values[by_value], rank[by_value]))
     placed = docs.mapInArrow(*_place(shingle_words, percent, frequent))
     whole = Window.partitionBy("region")
-    members = stored(
+    shared = (
         placed.select("*", F.min("set_id").over(whole).alias("low"), F.max("set_id").over(whole).alias("high"))
         .where("low < high")
         .select("region", "set_id", "n")
-        .distinct(),
-        "region-members",
+        .distinct()
     )
+    members = stored(_by_size(stored(shared, "shared-regions"), percent), "region-members")
     # one document stands for each set that shares a region
     stands = stored(
         own.where("n_shingles > 0")
