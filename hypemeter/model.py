@@ -8,6 +8,8 @@ one plan from the Parquet scans to the result.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -88,20 +90,17 @@ class AttentionModel:
     # -- catalog ---------------------------------------------------------
     @cached_property
     def dictionary(self) -> DataFrame:
-        """The dictionary, kept in memory (and on disk beyond it) once computed.
-
-        It is read by the noun lookup, the mention and chart joins and the
-        size check; it grows with the catalog only, so keeping it is cheap
-        and spares re-parsing the catalog lines for every use.
-        """
+        """All aliases and weighted keywords; read afresh by every job, so catalog updates show."""
         t = self.tables
-        return catalog.entity_dictionary(t.alias_lines, t.keyword_lines).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-
-    def release(self) -> None:
-        """Drop the in-memory dictionary once no lazy result of this model is needed."""
-        if "dictionary" in self.__dict__:
+        return catalog.entity_dictionary(t.alias_lines, t.keyword_lines)
+
+    @contextmanager
+    def kept_dictionary(self) -> Iterator[None]:
+        """Keep the dictionary computed while a job with many outputs runs, and no longer."""
+        self.dictionary = self.dictionary.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            yield
+        finally:
             self.dictionary.unpersist()
 
     @cached_property

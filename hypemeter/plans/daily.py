@@ -18,8 +18,8 @@ folders under ``out_root``:
 * ``simple_scores/day=<day>``: the simple model's ``entity_id, name, score,
   tag, day`` lines.
 
-Every per-day folder is replaced with dynamic partition overwrite, so a
-rerun of a day (after a failure midway, or with late lines) rewrites only
+Every per-day folder of a run day is emptied first and then replaced with
+dynamic partition overwrite, so a rerun of a day (after a failure midway, or with late lines) rewrites only
 that day, and other days' output is left untouched.  The counts are
 written before scoring and read back, which cuts the lineage at the most
 expensive stage: a lost executor during scoring never re-tokenizes posts.
@@ -43,6 +43,7 @@ from hypemeter.sources import catalog, posts
 from hypemeter.sources.tables import Tables
 
 
+FEEDS = ("news", "forum", "board")
 COUNTS_SCHEMA = "term string, n long, feed string, day date"
 SCORES_SCHEMA = "entity_id long, name string, score double, day date"
 
@@ -59,10 +60,27 @@ def run_days(
     spark: SparkSession, folder: str, out_root: str | None = None, days=None
 ) -> DataFrame:
     """Run the daily job for ``days`` (default: today) and return the written scores."""
-    run = _days(days)
-    out = (out_root or output_root(spark)).rstrip("/")
-    tables = Tables(spark, folder)
-    model = AttentionModel(tables)
+    model = AttentionModel(Tables(spark, folder))
+    with model.kept_dictionary():
+        return _run(spark, folder, (out_root or output_root(spark)).rstrip("/"), _days(days), model)
+
+
+def _clear_days(spark: SparkSession, out: str, run: list[dt.date], frames: dict[str, DataFrame]) -> None:
+    """Empty the run days' earlier output; ``frames`` holds what each Parquet output will get."""
+    for name, df in frames.items():
+        feeds = FEEDS if name == "term_counts_table" else ()
+        kept = df.drop("day", "feed") if feeds else df.drop("day")
+        fields = ", ".join(f"{c} {t}" for c, t in kept.dtypes)
+        writers.empty_day_partitions(spark, f"{out}/{name}", fields, run, feeds)
+    writers.empty_day_partitions(spark, f"{out}/term_counts", "line string", run, FEEDS)
+    for name in ("board_archive", "charts", "scores", "simple_scores"):
+        writers.empty_day_partitions(spark, f"{out}/{name}", "line string", run)
+
+
+def _run(
+    spark: SparkSession, folder: str, out: str, run: list[dt.date], model: AttentionModel
+) -> DataFrame:
+    tables = model.tables
     day_filter = F.col("day").isin(run)
 
     # quarantine malformed input instead of failing on it
@@ -76,6 +94,20 @@ def run_days(
     # the dictionary, weight lists and labels (dictionary rejects included)
     export_catalog(spark, folder, out)
 
+    day_charts = model.charts.where(day_filter)
+    _clear_days(
+        spark,
+        out,
+        run,
+        {
+            "posts": model.dated_posts,
+            "term_counts_table": model.feed_counts,
+            "mention_scores": spark.createDataFrame([], "entity_id long, score double"),
+            "chart_scores": spark.createDataFrame([], "entity_id long, score double"),
+            "scores_table": spark.createDataFrame([], SCORES_SCHEMA),
+        },
+    )
+
     # the run days' parsed posts
     writers.write_day_parquet(model.dated_posts.where(day_filter), f"{out}/posts")
 
@@ -98,7 +130,6 @@ def run_days(
         posts.board_day_archive(tables.board_lines, run).withColumnRenamed("record", "line"),
         f"{out}/board_archive",
     )
-    day_charts = model.charts.where(day_filter)
     writers.write_day_text(render.chart_lines_text(day_charts), f"{out}/charts")
 
     # scores from the written counts
@@ -118,7 +149,6 @@ def run_days(
         spark, f"{out}/scores_table", SCORES_SCHEMA
     ).where(day_filter)
     writers.write_day_text(render.score_lines(written_scores), f"{out}/scores")
-    model.release()
     return written_scores.select("day", "entity_id", "name", "score")
 
 

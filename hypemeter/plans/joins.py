@@ -12,27 +12,13 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-# Bounded row counts already measured in this application, keyed by the
-# frame's canonical plan and the exact list of files it reads: a check is
-# repeated only when the plan or the input files change.
-_MEASURED: dict = {}
-
-
 def bounded_count(df: DataFrame, bound: int) -> int:
     """The number of rows of ``df``, or ``bound + 1`` when it has more.
 
-    The count stops after ``bound + 1`` rows.  Results are remembered per
-    application for the same plan over the same input files.
+    The count stops after ``bound + 1`` rows and is taken anew each time, since
+    files may be rewritten in place.
     """
-    key = (
-        df.sparkSession.sparkContext.applicationId,
-        df.semanticHash(),
-        tuple(sorted(df.inputFiles())),
-        bound,
-    )
-    if key not in _MEASURED:
-        _MEASURED[key] = df.limit(bound + 1).count()
-    return _MEASURED[key]
+    return df.limit(bound + 1).count()
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -42,11 +43,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def output_root(spark: SparkSession) -> str:
     """Where jobs write when the caller gives no folder: ``spark.hypemeter.output.dir``,
-    else a folder inside the shared checkpoint folder."""
+    else a new folder for each call inside the shared checkpoint folder."""
     folder = spark.conf.get("spark.hypemeter.output.dir", None)
     if folder:
         return folder
-    return checkpoint_dir(spark).rstrip("/") + "/hypemeter-output"
+    return checkpoint_dir(spark).rstrip("/") + f"/hypemeter-output-{uuid.uuid4().hex}"
 
 
 def shuffle_partitions_for(

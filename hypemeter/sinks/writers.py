@@ -20,6 +20,23 @@ def _day_writer(df: DataFrame, partition_cols: tuple[str, ...]):
     )
 
 
+def empty_day_partitions(
+    spark: SparkSession, root: str, schema: str, days, feeds: tuple[str, ...] = ()
+) -> None:
+    """Replace the given days' folders under ``root`` with empty ones.
+
+    Dynamic overwrite replaces only partitions that get rows, so a rerun calls
+    this first: a day or feed that has no rows any more then keeps no old ones.
+    ``schema`` describes the files; a single ``line`` column means text files.
+    """
+    empty = spark.createDataFrame([], schema).coalesce(1)
+    for day in days:
+        for part in [f"feed={feed}/day={day}" for feed in feeds] or [f"day={day}"]:
+            writer = empty.write.mode("overwrite")
+            path = f"{root}/{part}"
+            writer.text(path) if empty.columns == ["line"] else writer.parquet(path)
+
+
 def write_day_text(
     lines: DataFrame,
     root: str,

@@ -46,6 +46,17 @@ def test_daily_run_outputs_and_rerun(spark):
     assert len(glob.glob(f"{out}/scores/{day}/part-*")) >= 1
 
 
+def test_rerun_keeps_no_rows_of_vanished_lines(spark):
+    tables = golden.sample_tables()
+    out = tempfile.mkdtemp(prefix="hypemeter-run-")
+    run_days(spark, golden.write_tables(spark, tables), out, [golden.DAY]).collect()
+    rows, schema = tables["post_lines"]
+    news = {r[0] for r in tables["feed_sources"][0] if r[1] == "news"}
+    tables["post_lines"] = ([r for r in rows if r[0] in news], schema)
+    again = run_days(spark, golden.write_tables(spark, tables), out, [golden.DAY]).collect()
+    assert {r.entity_id: r.score for r in again} == {0: 64, 2: 100, 5: 25}
+
+
 def test_registered_run_equals_scores(spark, sf001):
     rows = jobs.daily_score_run(spark, sf001)
     want = jobs.entity_daily_score(spark, sf001).where("day = DATE'2024-11-14'")
