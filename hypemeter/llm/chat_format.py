@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hypemeter.llm.words import read_definition
+from hypemeter.llm.words import read_definition, slices
 
 # readable form of the ids that follow the vocabulary: start of a turn, end of its role, end of the turn
 MARKS = ("### ", ": ", " </turn>\n")
 CONTROL = re.compile(r"\\|###|</turn>")
 ESCAPED = re.compile(r"\\(\\|###|</turn>)")
+# the tokenizer's results take some 60 times the size of their text until their ids are copied
+SLICE_BYTES = 1 << 19
 
 FORMATTED = "conv_id long, ids array<int>, loss_mask array<boolean>"
 
@@ -66,7 +68,7 @@ def format_conversations(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition)
         start, middle, end = range(tokenizer.get_vocab_size(), tokenizer.get_vocab_size() + 3)
-        for batch in batches:
+        for batch in slices(batches, "text", SLICE_BYTES):
             roles, texts = ([escape(x or "") for x in batch.column(c).to_pylist()] for c in ("role", "text"))
             known = {r: tokenizer.encode(r, add_special_tokens=False).ids for r in set(roles)}
             ids, begins = [], []
