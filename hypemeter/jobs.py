@@ -74,10 +74,17 @@ def post_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def korean_morphology_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Every word of every dated news and forum post with a part-of-speech tag."""
+    """Every word of every dated news and forum post with a part-of-speech tag.
+
+    ``post_id`` is a digest of the post, so its words can be put together
+    again; posts repeated word for word by one source on one day share it.
+    """
     m = _model(spark, folder)
-    posts = m.feed_posts.where(F.col("day").isNotNull())
-    return tag_words(posts, m.dictionary, small=m.noun_lookup_small)
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("source", "day", "title", "body")]
+    posts = m.feed_posts.where(F.col("day").isNotNull()).withColumn("post_id", F.md5(F.concat_ws("\n", *parts)))
+    return tag_words(
+        posts, m.dictionary, keep=("post_id", "feed", "source", "day"), small=m.noun_lookup_small
+    )
 
 
 def news_term_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,12 +152,12 @@ def feed_day_volumes(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_terms_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct terms per feed and day."""
     m = _model(spark, folder)
-    return terms.approx_distinct_terms(m.dated_posts, m.term_occurrences)
+    return terms.approx_distinct_terms(m.dated_posts, m.tokens)
 
 
 def approx_top_terms_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 most frequent lower-cased terms of each day."""
-    return terms.top_terms_per_day(_model(spark, folder).term_occurrences, 20)
+    """About the 20 most frequent lower-cased terms of each day, from sketches."""
+    return terms.approx_top_terms(_model(spark, folder).tokens, 20)
 
 
 # -- catalog ---------------------------------------------------------------
@@ -267,6 +274,11 @@ def entity_chart_positions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def chart_rank_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each entity's best chart position moves between its charted days."""
+    return reports.chart_rank_volatility(entity_chart_positions(spark, folder))
+
+
 def unmatched_chart_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Chart titles matching no dictionary term."""
     m = _model(spark, folder)

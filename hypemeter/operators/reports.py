@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hypemeter.plans.joins import bounded_broadcast
@@ -269,3 +269,27 @@ def entity_source_reach(
             F.sum("n").cast("bigint").alias("mentions"),
         )
     )
+
+
+def chart_rank_volatility(positions: DataFrame) -> DataFrame:
+    """How far each entity's best position moves from one charted day to the next.
+
+    ``positions`` is (chart, day, entity_id, best_rank); an entity's position
+    on a day is its least rank over all charts, and days without one are
+    skipped.  An entity with a single charted day has no moves: both are null.
+    """
+    days = (
+        positions.where(F.col("best_rank").isNotNull())
+        .groupBy("entity_id", "day")
+        .agg(F.min("best_rank").alias("position"))
+    )
+    before = F.lag("position").over(Window.partitionBy("entity_id").orderBy("day"))
+    return (
+        days.withColumn("move", F.abs(F.col("position") - before))
+        .groupBy("entity_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_days"),
+            F.avg("move").cast("double").alias("mean_move"),
+            F.max("move").cast("double").alias("max_move"),
+        )
+    )

@@ -114,16 +114,15 @@ def feed_day_volumes(posts: DataFrame, occurrences: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_terms(posts: DataFrame, terms: DataFrame, lg_config_k: int = 16) -> DataFrame:
+def approx_distinct_terms(posts: DataFrame, tokens: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct case-sensitive terms per feed and day with posts.
 
-    A DataSketches HLL sketch per feed-day: exact while a day has few
-    distinct terms, about 0.4% standard error beyond (lgConfigK 16).
-    Per-task sketches are merged, so a hot day never meets in one place;
-    feed-days whose posts hold no term get 0.
+    ``tokens`` has one row per occurrence.  Each task sketches its own
+    occurrences (DataSketches HLL, about 0.8% standard error at lgConfigK 14),
+    so only sketches are shuffled; feed-days whose posts hold no term get 0.
     """
     days = posts.select("feed", "day").distinct()
-    estimates = terms.groupBy("feed", "day").agg(
+    estimates = tokens.groupBy("feed", "day").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("term", lg_config_k)).cast("double").alias(
             "distinct_terms"
         )
@@ -133,19 +132,19 @@ def approx_distinct_terms(posts: DataFrame, terms: DataFrame, lg_config_k: int =
     )
 
 
-def top_terms_per_day(occurrences: DataFrame, k: int = 20) -> DataFrame:
-    """Each day's ``k`` most frequent lower-cased terms over all feeds.
+def approx_top_terms(tokens: DataFrame, k: int = 20, tracked: int = 100_000) -> DataFrame:
+    """About the ``k`` most frequent lower-cased terms of each day over all feeds.
 
-    ``occurrences`` is (feed, day, term, pos, n).  Counts are pre-summed per
-    task before the shuffle, and the per-day limit is applied before the
-    per-day exchange as well, so a hot day moves at most ``k`` rows per task.
+    Each task keeps a frequent-items sketch per day instead of a count per
+    term, and only sketches are shuffled.  Counts are exact while a day has
+    fewer than about three quarters of ``tracked`` distinct terms; beyond, they
+    are off by at most about 3.5 / ``tracked`` of the day's occurrences.
     """
-    counts = occurrences.groupBy("day", F.lower("term").alias("term")).agg(
-        F.sum("n").alias("n")
-    )
-    w = Window.partitionBy("day").orderBy(F.desc("n"), F.asc("term"))
+    top = F.expr(f"approx_top_k(term, {int(k)}, {int(tracked)})")
     return (
-        counts.withColumn("rn", F.row_number().over(w))
-        .where(F.col("rn") <= k)
+        tokens.select("day", F.lower("term").alias("term"))
+        .groupBy("day")
+        .agg(top.alias("top"))
+        .select("day", F.inline("top").alias("term", "n"))
         .select("day", "term", F.col("n").cast("double").alias("est_n"))
     )

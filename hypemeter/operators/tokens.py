@@ -191,7 +191,7 @@ def tag_words(
     run = F.col("run")
     is_hangul = run.rlike(f"^[{HANGUL_SYLLABLES}]")
     noun = F.when(F.col("noun").isNotNull(), F.col("noun")).otherwise(strip_trailing_particle(run))
-    rest = F.substring(run, F.length(noun) + 1, 1 << 20)
+    rest = F.substring(run, F.length(noun) + 1, F.length(run))
     other_tag = (
         F.when(run.rlike("^https?://"), F.lit(URL))
         .when(run.rlike("^[0-9]"), F.lit(NUMBER))

@@ -45,10 +45,18 @@ def test_shuffle_partitions_for():
 
 
 def test_top_k_is_limited_before_the_day_shuffle(spark, sf001):
-    plan = _plan(jobs.approx_top_terms_per_day(spark, sf001))
+    plan = _plan(jobs.top_entities_per_day(spark, sf001))
     assert "WindowGroupLimit" in plan
 
 
+def test_approximate_queries_shuffle_sketches_not_terms(spark, sf001):
+    for job in (jobs.approx_top_terms_per_day, jobs.approx_distinct_terms_per_day):
+        plan = _plan(job(spark, sf001))
+        assert "partial_approx_top_k" in plan or "partial_hll_sketch_agg" in plan
+        exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+        assert exchanges and not any("hashpartitioning(day" in x and "term" in x for x in exchanges)
+
+
 def test_tokens_join_the_noun_lookup_without_shuffling(spark, sf001):
     df = jobs.post_tokens(spark, sf001)
     plan = df._jdf.queryExecution().optimizedPlan().toString()
