@@ -1,12 +1,11 @@
 """Documents that repeat benchmark passages, also reworded ones.
 
 Benchmark texts and documents are compared as overlapping passages in a
-latent space: TF-IDF vectors projected on the leading singular directions,
-found by distributed subspace iteration from a random start.  A document
-passage close to a benchmark passage is a candidate; it counts as a leak when
-it holds enough of the benchmark's words in order (longest common
-subsequence), or fewer of them together with the benchmark's answer, its last
-sentence.
+latent space: TF-IDF vectors projected on the singular directions of the
+benchmark passages.  A document passage that holds enough of a benchmark
+passage there is a candidate; it counts as a leak when it holds enough of the
+benchmark's words in order (longest common subsequence), or fewer of them
+together with the benchmark's answer, its last sentence.
 """
 
 from __future__ import annotations
@@ -28,11 +27,11 @@ WINDOW, STEP = 32, 16
 LONGEST_PASSAGE = 64
 FEWEST_WORDS = 6
 TERMS = 1 << 17
-RANK = 96
-COSINE = 0.25
+SHARE_HELD = 0.2
 WORDS_IN_ORDER, WORDS_WITH_ANSWER = 0.7, 0.5
 COMMON_TERM = 0.1
-PASSAGES_AT_ONCE = 4_096
+PASSAGES_AT_ONCE, PASSAGES_PER_SPACE = 4_096, 256
+WINDOWS_AT_ONCE = 2_048
 PUNCTUATION = ".,;:!?()[]\"'*#$%&"
 
 
@@ -45,9 +44,9 @@ class Passage(NamedTuple):
 class Index(NamedTuple):
     passages: list[Passage]
     vocabulary: np.ndarray  # hashes of the passages' words, ascending
-    basis: np.ndarray  # latent direction weights of each vocabulary word
-    latent: np.ndarray  # unit latent vector of each passage
-    weights: np.ndarray  # inverse document frequency by hashed term
+    basis: np.ndarray  # latent vector of each vocabulary word, times its weight
+    latent: np.ndarray  # latent vector of each passage over its squared length
+    lengths: np.ndarray  # length of each passage's TF-IDF vector
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,85 +101,60 @@ def _passages(rows) -> Iterator[Passage]:
                 yield Passage(row.item_id, part, answer if n == len(parts) - 1 else 0)
 
 
-def _windows(words: np.ndarray, counts: np.ndarray, vocabulary: np.ndarray, weights: np.ndarray):
-    """Overlapping windows of all texts, as (first word, vocabulary words and their window, norms)."""
-    weight = weights[(words % np.uint64(TERMS)).astype(np.int64)]
-    at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-    known = np.flatnonzero((vocabulary[at] == words) & (weight > 0))
-    begin = np.repeat(starts(counts)[:-1], counts)
-    place = np.arange(len(words)) - begin
-    per_text = np.maximum(1, -(-(counts - WINDOW) // STEP) + 1) * (counts > 0)
-    base = starts(per_text)
-    first = np.repeat(starts(counts)[:-1], per_text) + STEP * (
-        np.arange(base[-1]) - np.repeat(base[:-1], per_text)
-    )
-    text_base, last = np.repeat(base[:-1], counts), np.repeat(per_text, counts) - 1
-    energy, terms, owners = np.zeros(base[-1]), [], []
-    for back in range(WINDOW // STEP):
-        window = place // STEP - back
-        inside = (window >= 0) & (window <= last)
-        energy += np.bincount((text_base + window)[inside], weights=weight[inside] ** 2, minlength=base[-1])
-        own = known[inside[known]]
-        terms.append(own)
-        owners.append((text_base + window)[own])
-    own, owner = np.concatenate(terms), np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
-    return first, at[own[order]], weight[own[order]], owner[order], np.sqrt(energy)
-
-
-def _project(term, weight, owner, basis) -> tuple[np.ndarray, np.ndarray]:
-    """(windows with vocabulary words, their latent vectors)."""
-    cuts = np.flatnonzero(np.diff(owner, prepend=-1))
-    if not len(cuts):
-        return cuts, np.zeros((0, basis.shape[1]), dtype=np.float32)
-    return owner[cuts], np.add.reduceat(basis[term] * weight[:, None], cuts, axis=0)
-
-
-def build_index(docs: DataFrame, passages: list[Passage], weights: np.ndarray, sample_rows: int = 2_000) -> Index:
-    """The latent space of the benchmark's terms.
-
-    Directions are fitted on all benchmark passages and the passages of at
-    most ``sample_rows`` documents, chosen by a hash.
+def _weighed(words: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return weights[(words % np.uint64(TERMS)).astype(np.int64)]
+
+
+def build_index(passages: list[Passage], weights: np.ndarray) -> Index:
+    """The latent space of some passages: all singular directions of their TF-IDF vectors.
+
+    With fewer directions than passages, products with a passage would lose a
+    part that grows with the number of passages.
     """
-    vocabulary = np.unique(np.concatenate([p.words for p in passages]))
-    rank = min(RANK, len(vocabulary))
-    basis = np.random.default_rng(0).standard_normal((len(vocabulary), rank)).astype(np.float32)
     words, counts = np.concatenate([p.words for p in passages]), np.array([len(p.words) for p in passages])
-    term = np.searchsorted(vocabulary, words)
-    weight = weights[(words % np.uint64(TERMS)).astype(np.int64)]
-    owner = np.repeat(np.arange(len(passages)), counts)
-    sample = docs.select("text").orderBy(F.xxhash64("text")).limit(sample_rows).repartition(8).persist()
-    try:
-        for _ in range(2):
-
-            def sketch(batches: Iterator[pa.RecordBatch], basis=basis) -> Iterator[pa.RecordBatch]:
-                total = np.zeros_like(basis)
-                for part in slices(batches, "text"):
-                    _, term, weight, owner, norms = _windows(
-                        *_hashed_words(part.column("text")), vocabulary, weights
-                    )
-                    _spread(total, term, weight / np.maximum(norms[owner], 1e-6), owner, basis)
-                yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["total"])
-
-            total = np.zeros_like(basis)
-            lengths = np.sqrt(np.bincount(owner, weights=weight**2, minlength=len(passages)))
-            _spread(total, term, weight / np.maximum(lengths[owner], 1e-6), owner, basis)
-            total *= 100  # a benchmark passage counts as much as a hundred others
-            for row in sample.mapInArrow(sketch, "total binary").toLocalIterator():
-                total += np.frombuffer(row.total, dtype=np.float32).reshape(total.shape)
-            basis = np.linalg.qr(total)[0].astype(np.float32)
-    finally:
-        sample.unpersist()
-    latent = np.zeros((len(passages), basis.shape[1]), dtype=np.float32)
-    own, vectors = _project(term, weight, owner, basis)
-    latent[own] = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
-    return Index(passages, vocabulary, basis, latent, weights)
-
-
-def _spread(total, term, weight, owner, basis) -> None:
-    """Add each passage's vector times its projection to ``total``."""
-    own, vectors = _project(term, weight, owner, basis)
-    np.add.at(total, term, weight[:, None] * vectors[np.searchsorted(own, owner)])
+    vocabulary, term = np.unique(words, return_inverse=True)
+    vectors = np.zeros((len(passages), len(vocabulary)))
+    np.add.at(vectors, (np.repeat(np.arange(len(passages)), counts), term), _weighed(words, weights))
+    basis = np.linalg.svd(vectors, full_matrices=False)[2].T
+    lengths = np.linalg.norm(vectors, axis=1)
+    return Index(
+        passages,
+        vocabulary,
+        (basis * _weighed(vocabulary, weights)[:, None]).astype(np.float32),
+        (vectors @ basis / lengths[:, None] ** 2).astype(np.float32),
+        lengths,
+    )
+
+
+def _candidates(words: np.ndarray, counts: np.ndarray, index: Index) -> Iterator[tuple[np.ndarray, ...]]:
+    """(text, first word, passage, share of the passage held) of windows that hold enough of a passage.
+
+    A window begins at every ``STEP``-th word of a text.  The share is the
+    product of both vectors over that of the passage with itself, so words
+    around the passage do not lower it.  At most three windows side by side
+    cover a passage, so one of them holds a third of an exact copy.
+    """
+    steps = -(-counts // STEP)
+    base, begin = starts(steps), starts(counts)
+    text = np.repeat(np.arange(len(counts)), steps)
+    first = begin[text] + STEP * (np.arange(base[-1]) - base[text])
+    goes_on = np.append(text[1:] == text[:-1], False)
+    term = np.minimum(np.searchsorted(index.vocabulary, words), len(index.vocabulary) - 1)
+    known = np.flatnonzero(index.vocabulary[term] == words)
+    term, step = term[known], np.searchsorted(first, known, side="right") - 1
+    for a in range(0, len(first), WINDOWS_AT_ONCE):
+        b = min(a + WINDOWS_AT_ONCE, len(first))
+        low, high = np.searchsorted(step, [a, b + 1])
+        if low == high:
+            continue
+        own = step[low:high] - a
+        cuts = np.flatnonzero(np.diff(own, prepend=-1))
+        vectors = np.zeros((b + 1 - a, index.basis.shape[1]), dtype=np.float32)
+        vectors[own[cuts]] = np.add.reduceat(index.basis[term[low:high]], cuts, axis=0)
+        vectors = vectors[:-1] + vectors[1:] * goes_on[a:b, None]
+        held = vectors @ index.latent.T
+        window, passage = np.nonzero(held >= SHARE_HELD)
+        yield text[a + window], first[a + window], passage, held[window, passage]
 
 
 def common_in_order(regions: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -198,15 +172,15 @@ def _padded(words: np.ndarray, begin: np.ndarray, end: np.ndarray, width: int) -
     return np.where(index < end[:, None], words[np.minimum(index, len(words) - 1)], 0)
 
 
-def _matches(texts: pa.Array, index: Index):
+def _norms(windows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Lengths of the TF-IDF vectors of rows of words; 0 is padding."""
+    weight = np.where(windows != 0, _weighed(windows, weights), 0)
+    same = windows[:, :, None] == windows[:, None, :]
+    return np.sqrt(np.einsum("ni,nij,nj->n", weight, same, weight))
+
+
+def _matches(words: np.ndarray, counts: np.ndarray, index: Index, weights: np.ndarray):
     """(text, passage, cosine, share of words in order) of every leak found."""
-    words, counts = _hashed_words(texts)
-    if not len(words):
-        return [np.zeros(0)] * 4
-    first, term, weight, owner, norms = _windows(words, counts, index.vocabulary, index.weights)
-    own, vectors = _project(term, weight, owner, index.basis)
-    likely = np.linalg.norm(vectors, axis=1) >= COSINE * norms[own]
-    own, vectors = own[likely], vectors[likely]
     ends = starts(counts)
     found = []
     lengths = np.array([len(p.words) for p in index.passages])
@@ -214,12 +188,7 @@ def _matches(texts: pa.Array, index: Index):
         np.concatenate([p.words for p in index.passages]), starts(lengths)[:-1], starts(lengths)[1:], lengths.max()
     )
     answers = np.array([p.answer for p in index.passages])
-    for start in range(0, len(own), 8_192):
-        cosine = vectors[start : start + 8_192] @ index.latent.T / norms[own[start : start + 8_192], None]
-        window, passage = np.nonzero(cosine >= COSINE)
-        value = cosine[window, passage]
-        at = first[own[start + window]]
-        text = np.searchsorted(ends, at, side="right") - 1
+    for text, at, passage, held in _candidates(words, counts, index):
         for a in range(0, len(at), 4_096):
             part = slice(a, a + 4_096)
             p, n = passage[part], lengths[passage[part]]
@@ -235,7 +204,9 @@ def _matches(texts: pa.Array, index: Index):
                     np.arange(wanted.shape[1]) >= (lengths[q] - answers[q])[:, None], wanted[q], 0
                 )
                 leak[unsure] = common_in_order(region[unsure], answer) == answers[q]
-            found.append((text[part][leak], p[leak], value[part][leak], share[leak]))
+            window = _padded(words, at[part][leak], ends[text[part][leak] + 1], WINDOW)
+            cosine = held[part][leak] * index.lengths[p[leak]] / _norms(window, weights)
+            found.append((text[part][leak], p[leak], cosine, share[leak]))
     return [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.zeros(0)] * 4
 
 
@@ -256,21 +227,27 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     weights = None
     while block := list(islice(passages, PASSAGES_AT_ONCE)):
         weights = term_weights(docs) if weights is None else weights
-        index = docs.sparkSession.sparkContext.broadcast(build_index(docs, block, weights))
+        spaces = [
+            build_index(block[a : a + PASSAGES_PER_SPACE], weights) for a in range(0, len(block), PASSAGES_PER_SPACE)
+        ]
+        shared = docs.sparkSession.sparkContext.broadcast((spaces, weights))
 
-        def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            ids = np.array([p.item_id for p in index.value.passages])
+        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            spaces, weights = shared.value
             for part in slices(batches, "text"):
-                text, passage, cosine, share = _matches(part.column("text"), index.value)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("doc_id").take(pa.array(text.astype(np.int64))),
-                        pa.array(ids[passage.astype(np.int64)]),
-                        pa.array(cosine.astype(np.float64)),
-                        pa.array(share.astype(np.float64)),
-                    ],
-                    names=["doc_id", "item_id", "cosine", "words_in_order"],
-                )
+                words, counts = _hashed_words(part.column("text"))
+                for index in spaces if len(words) else []:
+                    text, passage, cosine, share = _matches(words, counts, index, weights)
+                    ids = np.array([p.item_id for p in index.passages])
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            part.column("doc_id").take(pa.array(text.astype(np.int64))),
+                            pa.array(ids[passage.astype(np.int64)]),
+                            pa.array(cosine.astype(np.float64)),
+                            pa.array(share.astype(np.float64)),
+                        ],
+                        names=["doc_id", "item_id", "cosine", "words_in_order"],
+                    )
 
         found = found.unionByName(docs.mapInArrow(search, schema))
     return found.groupBy("doc_id", "item_id").agg(
