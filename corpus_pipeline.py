@@ -6,7 +6,7 @@ with the other tables.  All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypemeter.llm import decontamination, jaccard_join, length_buckets, personal_data, toxicity
@@ -16,6 +16,11 @@ from hypemeter.sources.tables import read_table
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _row_key() -> Column:
+    """A number that only equal rows share; ids may be missing or repeated."""
+    return F.xxhash64(*COLUMNS, *(F.col(c).isNull() for c in COLUMNS))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity machine, trained on all labels, scores below one half.
 
@@ -28,16 +33,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, that with the least doc_id, of each group connected by 80 percent common
-    5-word shingles.  Documents without words stay; of rows with one doc_id, one stays."""
-    groups = jaccard_join.similar_documents(docs, shingle_words=5, percent=80)
-    copies = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*COLUMNS)
+    5-word shingles.  Documents without words stay; of wholly equal rows, one stays."""
+    keyed = docs.select(*COLUMNS, _row_key().alias("key"))
+    groups = jaccard_join.similar_documents(keyed.select(F.col("key").alias("doc_id"), "text"), shingle_words=5, percent=80)
+    members = groups.select(F.col("doc_id").alias("key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
+    kept = (
+        members.join(keyed.select("key", "doc_id").distinct(), "key")
+        .groupBy("component_id")
+        .agg(first.alias("first"))
+        .select("first.key")
+    )
+    return keyed.dropDuplicates(["key"]).join(kept, "key", "left_semi").select(*COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that repeat no benchmark text."""
-    leaks = decontamination.benchmark_leaks(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*COLUMNS)
+    keyed = docs.select(*COLUMNS, _row_key().alias("key"))
+    leaks = decontamination.benchmark_leaks(
+        keyed.select(F.col("key").alias("doc_id"), "text"), read_table(spark, folder, "benchmark")
+    )
+    return keyed.join(leaks.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select(*COLUMNS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

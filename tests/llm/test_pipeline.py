@@ -45,3 +45,18 @@ def test_stages_take_effect(spark):
 
 def test_empty_corpus(spark):
     assert corpus_pipeline.run(spark, _tables(spark, [])).count() == 0
+
+
+def test_missing_and_repeated_ids(spark):
+    own = [" ".join(f"own{i}x{k}" for k in range(20)) for i in range(4)]
+    docs = [(None, own[0]), (None, own[1]), (7, own[2]), (7, own[3]), (None, None), (8, None)]
+    copies = [(None, LONG), (7, LONG + " more"), (3, LONG), (3, LONG)]
+    leaks = [(None, "before " + LEAK), (7, "other " + LEAK + " words that follow it here and go on for long enough")]
+    folder = _tables(spark, docs + copies + leaks)
+    frame = spark.read.parquet(folder + "/documents.parquet")
+    for stage, kept in (
+        (corpus_pipeline.drop_near_duplicates, [*docs, (3, LONG), *leaks]),
+        (corpus_pipeline.drop_benchmark_leaks, [*docs, (3, LONG)]),
+    ):
+        frame = stage(spark, frame, folder)
+        assert sorted(map(str, kept)) == sorted(str((r.doc_id, r.text)) for r in frame.collect())
