@@ -29,7 +29,6 @@ FEWEST_WORDS = 6
 TERMS = 1 << 17
 SHARE_HELD = 0.2
 WORDS_IN_ORDER, WORDS_WITH_ANSWER = 0.7, 0.5
-COMMON_TERM = 0.1
 PASSAGES_AT_ONCE, PASSAGES_PER_SPACE = 4_096, 256
 WINDOWS_AT_ONCE = 2_048
 PUNCTUATION = ".,;:!?()[]\"'*#$%&"
@@ -44,7 +43,7 @@ class Passage(NamedTuple):
 class Index(NamedTuple):
     passages: list[Passage]
     vocabulary: np.ndarray  # hashes of the passages' words, ascending
-    basis: np.ndarray  # latent vector of each vocabulary word, times its weight
+    basis: np.ndarray  # latent vector of each vocabulary word, times its weight, and a row of zeros
     latent: np.ndarray  # latent vector of each passage over its squared length
     lengths: np.ndarray  # length of each passage's TF-IDF vector
 
@@ -60,7 +59,7 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def term_weights(docs: DataFrame) -> np.ndarray:
     """Inverse document frequency of each hashed term over all documents.
 
-    Terms in more than a tenth of the documents get weight 0.
+    It stays above 0 for terms in all documents, which a widespread passage may consist of.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,10 +81,7 @@ def term_weights(docs: DataFrame) -> np.ndarray:
     real = found["term"] >= 0
     frequency[found["term"][real]] = found["n"][real]
     documents = max(1, int(found["n"][~real].sum()))
-    weights = np.log((documents + 1) / (frequency + 1))
-    # in a handful of documents every term is common
-    weights[frequency > max(COMMON_TERM * documents, 20)] = 0.0
-    return weights.astype(np.float32)
+    return np.log(1 + documents / (frequency + 1)).astype(np.float32)
 
 
 def _passages(rows) -> Iterator[Passage]:
@@ -120,7 +116,7 @@ def build_index(passages: list[Passage], weights: np.ndarray) -> Index:
     return Index(
         passages,
         vocabulary,
-        (basis * _weighed(vocabulary, weights)[:, None]).astype(np.float32),
+        np.pad(basis * _weighed(vocabulary, weights)[:, None], ((0, 1), (0, 0))).astype(np.float32, order="C"),
         (vectors @ basis / lengths[:, None] ** 2).astype(np.float32),
         lengths,
     )
@@ -139,18 +135,17 @@ def _candidates(words: np.ndarray, counts: np.ndarray, index: Index) -> Iterator
     text = np.repeat(np.arange(len(counts)), steps)
     first = begin[text] + STEP * (np.arange(base[-1]) - base[text])
     goes_on = np.append(text[1:] == text[:-1], False)
+    ends = begin[text + 1]
     term = np.minimum(np.searchsorted(index.vocabulary, words), len(index.vocabulary) - 1)
-    known = np.flatnonzero(index.vocabulary[term] == words)
-    term, step = term[known], np.searchsorted(first, known, side="right") - 1
+    # words outside the vocabulary take the row of zeros at its end
+    term[index.vocabulary[term] != words] = len(index.vocabulary)
     for a in range(0, len(first), WINDOWS_AT_ONCE):
         b = min(a + WINDOWS_AT_ONCE, len(first))
-        low, high = np.searchsorted(step, [a, b + 1])
-        if low == high:
-            continue
-        own = step[low:high] - a
-        cuts = np.flatnonzero(np.diff(own, prepend=-1))
         vectors = np.zeros((b + 1 - a, index.basis.shape[1]), dtype=np.float32)
-        vectors[own[cuts]] = np.add.reduceat(index.basis[term[low:high]], cuts, axis=0)
+        for k in range(STEP):
+            at = first[a : b + 1] + k
+            own = np.where(at < ends[a : b + 1], term[np.minimum(at, len(term) - 1)], len(index.vocabulary))
+            vectors[: len(own)] += index.basis[own]
         vectors = vectors[:-1] + vectors[1:] * goes_on[a:b, None]
         held = vectors @ index.latent.T
         window, passage = np.nonzero(held >= SHARE_HELD)

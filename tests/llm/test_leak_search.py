@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from hypemeter.llm import decontamination
 
@@ -44,3 +45,11 @@ def test_many_benchmark_texts(spark):
     found = _leaks(spark, docs, items)
     assert {(r.doc_id, r.item_id) for r in found} == expected
     assert all(0 < r.cosine < 1.001 for r in found)
+
+
+@pytest.mark.parametrize("others", [0, 60])
+def test_widespread_passage(spark, others):
+    passage = [f"shared{i}" for i in range(12)]
+    docs = [[f"a{i}x{k}" for k in range(40)] + passage + [f"b{i}x{k}" for k in range(40)] for i in range(30)]
+    docs += [[f"c{i}x{k}" for k in range(60)] for i in range(others)]
+    assert {(r.doc_id, r.item_id) for r in _leaks(spark, docs, [passage])} == {(i, 0) for i in range(30)}
