@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypemeter.llm import (
+    byte_pairs,
     decontamination,
     jaccard_join,
     language_id,
@@ -19,6 +20,7 @@ from hypemeter.llm import (
     token_files,
     toxicity,
     vector_search,
+    whitening,
 )
 from hypemeter.plans.scratch import scratch_path, stored
 from hypemeter.sources.tables import read_table
@@ -37,6 +39,18 @@ def token_file_checksums(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.token_checksums(token_files.read_token_files(spark, path))
 
 
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again: digests of both."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return byte_pairs.encode_texts(docs, decode=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned on three quarters of the labelled ones."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
@@ -101,3 +115,25 @@ def token_batches(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     counted = stored(length_buckets.count_tokens(docs).select("doc_id", "n_tokens"), "token-counts")
     return length_buckets.pack_batches(counted)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The sixteen leading whitened components of every embedding without gaps, in steps of 1/64."""
+    entries = F.col("embedding").cast("array<double>")
+    unusable = F.exists(entries, lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
+    steps = F.transform(entries, lambda c: F.floor(64 * c) + 1_000_000)
+    vectors = read_table(spark, folder, "embeddings").where(~unusable).select("vec_id", steps.alias("vector"))
+    model = whitening.fit_whitening(vectors)
+    found = whitening.whiten(vectors, model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")
+    )
+    shares = [] if model is None else model.explained.tolist()
+    return found.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )

@@ -14,11 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hypemeter.llm.words import read_definition, slices, word_tokenizer
+from hypemeter.llm.byte_pairs import byte_pairs
+from hypemeter.llm.words import read_definition, slices
 
 BUCKETS = 16
 BATCH_TOKENS = 65_536
 ROWS_PER_SLICE = 50_000
+SLICE_BYTES = 4 << 20
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -28,8 +30,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     @F.pandas_udf("long")
     def tokens(texts):
         column = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], names=["text"])
-        tokenizer = word_tokenizer(definition)
-        counts = [tokenizer.count(part.column(0)) + 1 for part in slices(iter([column]), "text")]
+        tokenizer = byte_pairs(definition)
+        counts = [tokenizer.count(part.column(0)) + 1 for part in slices(iter([column]), "text", SLICE_BYTES)]
         return type(texts)(np.concatenate(counts or [np.empty(0, dtype=np.int64)]))
 
     return docs.withColumn("n_tokens", tokens(F.col("text").cast("string")))

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hypemeter.llm.words import ragged_take, read_definition, slices, starts, word_tokenizer
+from hypemeter.llm.byte_pairs import byte_pairs
+from hypemeter.llm.words import ragged_take, read_definition, slices, starts
 
 BLOCK = 1024
 ESCAPE = 15
@@ -33,7 +34,7 @@ SELECTOR_BITS = 60 // SELECTOR_IDS
 END_ID = 1
 SLICE_BYTES = 6 << 20
 
-TOKEN_SCHEMA = "doc_id long, n_tokens long, words binary, blocks binary"
+TOKEN_SCHEMA = "doc_id long, n_tokens long, words binary, blocks binary, shard_start long"
 
 
 def pack(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -138,11 +139,12 @@ def _binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
 def encode_documents(docs: DataFrame, definition: str, end_id: int = END_ID) -> DataFrame:
     """Each document's packed token ids, closed by ``end_id`` (``TOKEN_SCHEMA``).
 
-    A null or empty text holds the end id alone.
+    ``shard_start`` counts the ids before it in its partition.  A null or
+    empty text holds the end id alone.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(definition)
+        tokenizer, done = byte_pairs(definition), 0
         for part in slices(batches, "text", SLICE_BYTES):
             ids, counts = tokenizer.encode(part.column("text"))
             full = np.full(len(ids) + len(counts), end_id, dtype=np.uint64)
@@ -150,14 +152,17 @@ def encode_documents(docs: DataFrame, definition: str, end_id: int = END_ID) ->
             inside[np.cumsum(counts + 1) - 1] = False
             full[inside] = ids
             words, per_doc, blocks, blocks_per_doc = pack(full, counts + 1)
+            before = done + starts(counts + 1)
+            done = int(before[-1])
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"),
                     pa.array(counts + 1),
                     _binary(words.astype("<u8"), per_doc),
                     _binary(blocks.astype("<u4"), blocks_per_doc),
+                    pa.array(before[:-1]),
                 ],
-                names=["doc_id", "n_tokens", "words", "blocks"],
+                names=["doc_id", "n_tokens", "words", "blocks", "shard_start"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
@@ -168,25 +173,13 @@ def encode_documents(docs: DataFrame, definition: str, end_id: int = END_ID) ->
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str | None = None) -> None:
     """Encode ``docs`` (doc_id, text; other columns are ignored) into a new token folder ``path``.
 
-    Packed ids, about a quarter of their plain size, are what the sort moves.
-    Repeated documents stay repeated, next to each other.
+    Texts are sorted before they are encoded: the sort runs its input twice,
+    once to sample it, and so only reads twice.  Repeated documents stay
+    repeated, next to each other.
     """
-    coded = encode_documents(docs, read_definition(tokenizer_file))
-    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done = 0
-        for batch in batches:
-            ends = done + np.cumsum(batch.column("n_tokens").to_numpy(), dtype=np.int64)
-            before = ends - batch.column("n_tokens").to_numpy()
-            done = int(ends[-1]) if len(ends) else done
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(before)], names=[*batch.schema.names, "shard_start"]
-            )
-
-    ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(
-        place, f"{TOKEN_SCHEMA}, shard int, shard_start long"
-    ).write.parquet(path)
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    coded = encode_documents(ordered, read_definition(tokenizer_file))
+    coded.withColumn("shard", F.spark_partition_id()).write.parquet(path)
 
 
 def read_token_files(spark, path: str) -> DataFrame:

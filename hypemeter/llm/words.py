@@ -1,4 +1,4 @@
-"""Whole Arrow columns of text as numbered words, and the word tokenizer built on them.
+"""Whole Arrow columns of text as numbered words.
 
 Texts repeat their words, so costly per-word work (tokenizing, hashing,
 kernel scores) runs once per distinct word of a slice of texts and is then
@@ -15,7 +15,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 16 << 20
-SPLIT_TOKEN = "<|endoftext|>"
 
 
 class Words(NamedTuple):
@@ -47,9 +46,10 @@ def slices(
             start = stop
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Lower-case A-Z and split at ASCII white space; a null text has no words."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+def split_words(texts: pa.Array, lower: bool = True) -> Words:
+    """Split at ASCII white space, with A-Z lower-cased first if asked for; a null text has no words."""
+    texts = pc.fill_null(texts, "")
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     words = lists.flatten()
     rows = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
     kept = pc.greater(pc.binary_length(words), 0)
@@ -63,6 +63,11 @@ def starts(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
+def lists_of(values: pa.Array, counts: np.ndarray) -> pa.ListArray:
+    """Consecutive runs of ``values`` as lists of the given lengths."""
+    return pa.ListArray.from_arrays(pa.array(starts(counts), pa.int32()), values)
+
+
 def row_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Sums of consecutive runs of ``values``; an empty run sums to 0."""
     out = np.zeros((len(counts), *values.shape[1:]), dtype=np.float64)
@@ -79,116 +84,6 @@ def ragged_take(values: np.ndarray, offsets: np.ndarray, picks: np.ndarray) -> n
     return values[np.arange(len(shift)) + shift]
 
 
-class WordTokenizer:
-    """Token ids of whole texts from a tokenizer that never joins text across white space.
-
-    Holds for vocabularies that lower-case, drop white space and split words
-    from punctuation before merging (``word_bpe_49k.json``).  Ids equal those
-    of encoding each text in one piece, but each distinct word is encoded
-    once and remembered, up to ``keep`` words.
-    """
-
-    def __init__(self, definition: str, keep: int = 1_000_000):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.split_id = self.tokenizer.token_to_id(SPLIT_TOKEN)
-        self.keep = keep
-        self._forget()
-
-    def _forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.ids = np.empty(0, dtype=np.uint32)
-        self.offsets = np.zeros(1, dtype=np.int64)
-
-    def _add(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
-        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words)), strict=True))
-        self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(lengths)])
-        self.ids = np.concatenate([self.ids, ids])
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, many in one call, told apart by a reserved token between them."""
-        if not words:
-            return
-        groups = [words[i : i + 200] for i in range(0, len(words), 200)]
-        joined = self.tokenizer.encode_batch_fast(
-            [SPLIT_TOKEN.join(g) + SPLIT_TOKEN for g in groups], add_special_tokens=False
-        )
-        ids = np.concatenate([np.array(e.ids, dtype=np.uint32) for e in joined])
-        cuts = np.flatnonzero(ids == self.split_id)
-        self._add(words, ids[ids != self.split_id], np.diff(cuts, prepend=-1) - 1)
-
-    def _numbers_of(self, distinct: pa.Array) -> np.ndarray:
-        """Each word's place among the remembered words; new words are encoded first."""
-        words = distinct.to_pylist()
-        found = list(map(self.numbers.get, words))
-        new = [w for w, n in zip(words, found, strict=True) if n is None]
-        if not new:
-            return np.array(found, dtype=np.int64)
-        if len(self.numbers) + 2 * len(new) > self.keep and self.numbers:
-            self._forget()
-            return self._numbers_of(distinct)
-        # a full stop or comma after a letter or digit is always a token run of its own
-        stems = [w.rstrip(".,") for w in new]
-        ended = [s != w and s[-1:].isalnum() for s, w in zip(stems, new, strict=True)]
-        whole = [w for w, e in zip(new, ended, strict=True) if not e]
-        parts = {x for s, w, e in zip(stems, new, ended, strict=True) if e for x in (s, w[len(s) :])}
-        self._learn(list({*whole, *(x for x in parts if x not in self.numbers)}))
-        if any(ended):
-            split = [(w, s, w[len(s) :]) for s, w, e in zip(stems, new, ended, strict=True) if e]
-            picks = np.array([self.numbers[x] for _, *both in split for x in both], dtype=np.int64)
-            lengths = np.diff(self.offsets)[picks].reshape(-1, 2).sum(axis=1)
-            self._add([w for w, *_ in split], ragged_take(self.ids, self.offsets, picks), lengths)
-        return np.fromiter(map(self.numbers.__getitem__, words), dtype=np.int64, count=len(words))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(ids of all texts one after another, number of ids per text)."""
-        # reserved tokens count only as written, so such texts are encoded in one piece
-        special = pc.fill_null(pc.match_substring(texts, "<|"), False).to_numpy(zero_copy_only=False)
-        if special.any():
-            return self._encode_one_by_one(texts)
-        words = split_words(texts)
-        picks = self._numbers_of(words.distinct)[words.codes]
-        lengths = np.diff(self.offsets)[picks]
-        return ragged_take(self.ids, self.offsets, picks), row_sums(lengths, words.counts).astype(np.int64)
-
-    def count(self, texts: pa.Array) -> np.ndarray:
-        """Number of ids per text."""
-        if pc.any(pc.match_substring(texts, "<|")).as_py():
-            return self._encode_one_by_one(texts)[1]
-        words = split_words(texts)
-        if not len(words.codes):
-            return np.zeros(len(texts), dtype=np.int64)
-        picks = self._numbers_of(words.distinct)
-        lengths = self.offsets[picks + 1] - self.offsets[picks]
-        return row_sums(lengths[words.codes], words.counts).astype(np.int64)
-
-    def _encode_one_by_one(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        parts, lengths = [np.empty(0, dtype=np.uint32)], []
-        for i in range(len(texts)):
-            text = texts[i].as_py() or ""
-            if "<|" in text:
-                ids = np.array(
-                    self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32
-                )
-            else:
-                ids = self.encode(texts.slice(i, 1))[0]
-            parts.append(ids)
-            lengths.append(len(ids))
-        return np.concatenate(parts), np.array(lengths, dtype=np.int64)
-
-
-_LOADED: dict[str, WordTokenizer] = {}
-
-
-def word_tokenizer(definition: str) -> WordTokenizer:
-    """The tokenizer of a definition, kept for all tasks of one Python worker."""
-    if definition not in _LOADED:
-        _LOADED.clear()
-        _LOADED[definition] = WordTokenizer(definition)
-    return _LOADED[definition]
-
-
 def read_definition(path: str | None, name: str = "word_bpe_49k.json") -> str:
     """A tokenizer file's text: ``path``, or the file ``name`` in the folder TOKENIZER_DIR names."""
     import os

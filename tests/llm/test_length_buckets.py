@@ -6,9 +6,10 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+from tokenizers import Tokenizer
 
 from hypemeter.llm.length_buckets import best_boundaries, count_tokens, pack_batches
-from hypemeter.llm.words import WordTokenizer, read_definition
+from hypemeter.llm.words import read_definition
 
 
 def test_boundaries_are_optimal():
@@ -47,7 +48,7 @@ def test_batches_hold_every_row_within_budget(spark):
 def test_token_counts_and_empty_table(spark):
     texts = [None, "", "Some words, and more.", "<|endoftext|> x", "a b " * 20_000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    plain = WordTokenizer(read_definition(None)).tokenizer
+    plain = Tokenizer.from_str(read_definition(None))
     found = {r.doc_id: r.n_tokens for r in count_tokens(docs).collect()}
     assert found == {i: 1 + len(plain.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
     assert pack_batches(count_tokens(docs.limit(0))).count() == 0

@@ -5,11 +5,11 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from hypemeter.llm import token_files
-from hypemeter.llm.words import WordTokenizer, read_definition, starts
+from hypemeter.llm.words import read_definition, starts
 from hypemeter.plans.scratch import scratch_path
 
 ODD_TEXTS = [
@@ -30,22 +30,13 @@ def test_pack_round_trip(limit):
     assert np.array_equal(token_files.unpack(words, blocks + base), ids)
 
 
-def test_word_tokenizer_equals_whole_text_encoding():
-    tokenizer = WordTokenizer(read_definition(None), keep=12)
-    ids, counts = tokenizer.encode(pa.array(ODD_TEXTS[:4] + ODD_TEXTS[5:]))
-    cuts = starts(counts)
-    for i, text in enumerate(ODD_TEXTS[:4] + ODD_TEXTS[5:]):
-        whole = tokenizer.tokenizer.encode(text or "", add_special_tokens=False).ids
-        assert ids[cuts[i] : cuts[i + 1]].tolist() == whole
-
-
 def test_files_read_back(spark):
     rows = [(i * 7 % 11, text, "x") for i, text in enumerate(ODD_TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, shard string").repartition(3)
     path = scratch_path(spark, "tokens")
     token_files.write_token_files(docs, path)
     found = token_files.token_checksums(token_files.read_token_files(spark, path)).collect()
-    plain = WordTokenizer(read_definition(None)).tokenizer
+    plain = Tokenizer.from_str(read_definition(None))
     start = 0
     by_id = {r.doc_id: r for r in found}
     assert len(found) == len(rows)
