@@ -15,10 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypemeter.model import AttentionModel
-from hypemeter.operators import clusters, reports, scoring, terms, trends
+from hypemeter.operators import clusters, keywords, reports, scoring, terms, trends
 from hypemeter.operators.tokens import count_terms, normalize_text, tag_words
+from hypemeter.plans.board_table import apply_crawl, read_current_posts
+from hypemeter.plans.corrections import correct_late_days, punctual_model
 from hypemeter.plans.daily import run_days
+from hypemeter.plans.session import output_root
+from hypemeter.plans.text_scores import score_written_files, write_score_inputs
 from hypemeter.sinks import text as render
+from hypemeter.sinks.writers import grouped, write_day_parquet
 from hypemeter.sources import catalog, posts
 from hypemeter.sources.tables import Tables
 from hypemeter.streaming.daily import run_stream
@@ -49,6 +54,16 @@ def board_posts(spark: SparkSession, folder: str) -> DataFrame:
     return _model(spark, folder).board_posts
 
 
+def board_current_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every board post, from a table that takes in one year of crawls after another."""
+    root = f"{output_root(spark)}/board"
+    lines = Tables(spark, folder).board_lines
+    year = F.year("fetched_at")
+    for row in lines.select(year.alias("year")).distinct().orderBy("year").collect():
+        apply_crawl(spark, root, lines.where(year.eqNullSafe(row.year)))
+    return read_current_posts(spark, root)
+
+
 def board_day_archive(spark: SparkSession, folder: str, days=(SAMPLE_DAY,)) -> DataFrame:
     """The run days' board records re-joined by ', '."""
     return posts.board_day_archive(Tables(spark, folder).board_lines, list(days))
@@ -160,6 +175,14 @@ def approx_top_terms_per_day(spark: SparkSession, folder: str) -> DataFrame:
     return terms.approx_top_terms(_model(spark, folder).tokens, 20)
 
 
+def keyword_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """New keywords for each entity: terms far more frequent in posts that name it."""
+    m = _model(spark, folder)
+    return keywords.keyword_suggestions(
+        m.dated_posts, m.dictionary, small=m.dictionary_small, lookup_small=m.noun_lookup_small
+    )
+
+
 # -- catalog ---------------------------------------------------------------
 def alias_table(spark: SparkSession, folder: str) -> DataFrame:
     """Alias dictionary rows at weight 1.0."""
@@ -393,6 +416,36 @@ def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return trends.score_quantiles(_model(spark, folder).daily_score)
 
 
+def keyword_score_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """What each weighted keyword adds to its entity's mention score, or takes from it."""
+    m = _model(spark, folder)
+    aliases = catalog.alias_table(m.tables.alias_lines)
+    return keywords.keyword_score_effect(
+        m.merged_counts, aliases, catalog.keyword_table(m.tables.keyword_lines), small=m.dictionary_small
+    )
+
+
+def daily_score_from_written_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily scores from the text that the counting, dictionary and chart jobs write, and the labels."""
+    out = output_root(spark)
+    m = _model(spark, folder)
+    write_score_inputs(m, out)
+    return score_written_files(spark, out, m.labels)
+
+
+def late_score_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The published scores that late lines moved, after putting them right.
+
+    The scores published first are those of the lines that came in time.
+    """
+    root = f"{output_root(spark)}/scores_table"
+    tables = Tables(spark, folder)
+    write_day_parquet(grouped(punctual_model(tables).daily_score, "day"), root)
+    return correct_late_days(spark, tables, root).select(
+        "day", "entity_id", "name", F.col("before").alias("first_score"), F.col("after").alias("final_score")
+    )
+
+
 # -- the daily run -----------------------------------------------------------
 def daily_score_run(spark: SparkSession, folder: str, days=(SAMPLE_DAY,)) -> DataFrame:
     """The full daily job for the sample day, written under the session's output folder.

@@ -63,11 +63,16 @@ def merged_term_counts(counts: DataFrame) -> DataFrame:
 def term_count_ranking(counts: DataFrame) -> DataFrame:
     """Each feed-day's terms with position = 1 + number of terms with a strictly greater n.
 
-    The window is partitioned by feed and day; one feed-day holds at most
-    the distinct terms of that day, which the vocabulary bounds.
+    Positions come from the histogram of counts: terms share few distinct
+    counts, so only those are put in order, never all terms of a feed-day.
     """
-    w = Window.partitionBy("feed", "day").orderBy(F.desc("n"))
-    return counts.select("feed", "day", "term", "n", F.rank().over(w).cast("int").alias("position"))
+    held = counts.groupBy("feed", "day", "n").agg(F.count(F.lit(1)).alias("terms"))
+    greater = (
+        Window.partitionBy("feed", "day").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    position = (1 + F.coalesce(F.sum("terms").over(greater), F.lit(0))).cast("int")
+    places = held.select("feed", "day", "n", position.alias("position"))
+    return counts.join(places, ["feed", "day", "n"]).select("feed", "day", "term", "n", "position")
 
 
 def term_count_lines(counts: DataFrame) -> DataFrame:

@@ -10,24 +10,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SIGNIFICANT_DIGITS = 10
+# Scores this close to each other, relative to the greater one, are equal.
+SAME_SCORE = 1e-9
 
 
-def comparable(score):
-    """Scores rounded to 10 significant digits, so values within about 1e-10 relative compare equal."""
-    magnitude = F.floor(F.log10(F.abs(score)))
-    scale = (F.lit(SIGNIFICANT_DIGITS - 1) - magnitude).cast("int")
-    return F.when(score == 0, F.lit(0.0)).otherwise(
-        F.round(score * F.pow(F.lit(10.0), scale)) / F.pow(F.lit(10.0), scale)
-    )
+def differ(a, b):
+    """True when two scores are further apart than ``SAME_SCORE``."""
+    return F.abs(a - b) > SAME_SCORE * F.greatest(F.abs(a), F.abs(b))
 
 
 def daily_leaderboard(scores: DataFrame) -> DataFrame:
-    """Each day's scores with position = 1 + the number of that day's strictly greater scores."""
-    w = Window.partitionBy("day").orderBy(F.desc("score_key"))
+    """Each day's scores with position = 1 + the number of that day's strictly greater scores.
+
+    A score opens a new position only when the next greater one differs from
+    it, so scores that count as equal always share a position.
+    """
+    day = Window.partitionBy("day").orderBy(F.desc("score"))
+    opens = F.coalesce(differ(F.lag("score").over(day), F.col("score")), F.lit(True))
+    so_far = day.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        scores.withColumn("score_key", comparable(F.col("score")))
-        .withColumn("position", F.rank().over(w).cast("int"))
+        scores.withColumn("place", F.row_number().over(day))
+        .withColumn("opened", F.when(opens, F.col("place")))
+        .withColumn("position", F.max("opened").over(so_far))
         .select("day", "entity_id", "name", "score", "position")
     )
 
@@ -35,10 +39,20 @@ def daily_leaderboard(scores: DataFrame) -> DataFrame:
 def top_per_day(scores: DataFrame, k: int = 10) -> DataFrame:
     """Leaderboard rows with position <= k; ties at the edge are all kept.
 
-    The rank filter lets Spark apply the per-day limit before the per-day
-    shuffle, so a hot day does not gather all its rows in one task.
+    The k-th score of a day is found with a limit applied before the per-day
+    shuffle; only scores down to it, with ample room for equal ones below,
+    are then put in order.
     """
-    return daily_leaderboard(scores).where(F.col("position") <= k)
+    best = F.rank().over(Window.partitionBy("day").orderBy(F.desc("score")))
+    edges = (
+        scores.select("day", "score")
+        .withColumn("place", best)
+        .where(F.col("place") <= k)
+        .groupBy("day")
+        .agg(F.min("score").alias("edge"))
+    )
+    near = F.col("score") >= F.col("edge") - 1000 * SAME_SCORE * F.abs("edge")
+    return daily_leaderboard(scores.join(edges, "day").where(near)).where(F.col("position") <= k)
 
 
 def score_trend(scores: DataFrame, days: int = 7) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hypemeter.functions.text import double_text
@@ -23,9 +23,14 @@ def dictionary_tuple_lines(dictionary: DataFrame) -> DataFrame:
     )
 
 
+def fits_one_field(text: Column) -> Column:
+    """True when a text can stand in a TAB-separated line: no TAB, CR or LF."""
+    return ~text.rlike("[\\t\\r\\n]")
+
+
 def dictionary_tsv_lines(dictionary: DataFrame) -> DataFrame:
-    """'term TAB entity_id TAB weight' lines."""
-    return dictionary.select(
+    """'term TAB entity_id TAB weight' lines; terms holding a TAB or line end are left out."""
+    return dictionary.where(fits_one_field(F.col("term"))).select(
         F.concat_ws(
             "\t", "term", F.col("entity_id").cast("string"), double_text(F.col("weight"))
         ).alias("line")
@@ -47,8 +52,8 @@ def score_lines(scores: DataFrame) -> DataFrame:
 
 
 def chart_lines_text(charts: DataFrame) -> DataFrame:
-    """(day, line) with line = 'title, rank'."""
-    return charts.select(
+    """(day, line) with line = 'title, rank'; titles holding a TAB or line end are left out."""
+    return charts.where(fits_one_field(F.col("title"))).select(
         "day",
         F.concat_ws(", ", F.col("title"), F.coalesce(double_text(F.col("rank")), F.lit(""))).alias(
             "line"

@@ -20,6 +20,14 @@ def _day_writer(df: DataFrame, partition_cols: tuple[str, ...]):
     )
 
 
+def grouped(df: DataFrame, *partition_cols: str) -> DataFrame:
+    """Bring the rows of each output partition together before a write, so it gets few files.
+
+    Partitions much larger than others are split over several tasks, small ones share a task.
+    """
+    return df.hint("rebalance", *partition_cols)
+
+
 def empty_day_partitions(
     spark: SparkSession, root: str, schema: str, days, feeds: tuple[str, ...] = ()
 ) -> None:
@@ -69,11 +77,11 @@ def write_single_text_file(lines: DataFrame, path: str, order_by: tuple = ()) ->
     """Replace ``path`` with exactly one text file holding the ``line`` column.
 
     For small outputs (a weight list, a day's board archive) that downstream
-    readers expect as one file; everything before the final write stays
-    parallel.
+    readers expect as one file.  The finished lines are shuffled to the one
+    writing task, so everything before it stays parallel.
     """
     out = lines.select("line", *[c for c in order_by if isinstance(c, str) and c != "line"])
-    out = out.coalesce(1)
+    out = out.repartition(1)
     if order_by:
         out = out.sortWithinPartitions(*order_by)
     out.select("line").write.mode("overwrite").text(path)

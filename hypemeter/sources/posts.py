@@ -97,8 +97,11 @@ def split_board_lines(board_lines: DataFrame) -> DataFrame:
     )
 
 
-def board_posts(board_lines: DataFrame) -> DataFrame:
-    """Typed board posts with their extra fields; lines with fewer than 4 fields are rejected."""
+def board_posts(board_lines: DataFrame, keep=()) -> DataFrame:
+    """Typed board posts with their extra fields; lines with fewer than 4 fields are rejected.
+
+    ``keep`` names further columns of the lines to carry along.
+    """
     split = split_board_lines(board_lines)
     return split.where(F.col("n_fields") >= BOARD_MIN_FIELDS).select(
         F.get("fields", 0).alias("post_no"),
@@ -109,6 +112,7 @@ def board_posts(board_lines: DataFrame) -> DataFrame:
             "extras"
         ),
         "fetched_at",
+        *keep,
     )
 
 

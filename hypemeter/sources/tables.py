@@ -67,6 +67,32 @@ class Tables:
         return self._read("feed_sources")
 
 
+class TextTables(Tables):
+    """The raw tables of a folder of crawled text files, as the crawlers leave them.
+
+    Post files lie in ``post_lines/source=<source>`` and chart files in
+    ``chart_lines/chart=<chart>``; ``board_lines``, ``alias_lines``,
+    ``keyword_lines`` and ``label_lines`` hold one feed each, as one file or
+    several.  A line ends at LF, CR or CR LF.  Catalog lines are numbered in
+    file order, which gives every entity its id.  The files tell no fetch
+    time, so it is null.  ``layout`` is the table of the post sources.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, layout: DataFrame):
+        super().__init__(spark, folder)
+        self.layout = layout
+
+    def _read(self, name: str) -> DataFrame:
+        if name == "feed_sources":
+            return self.layout
+        path = f"{self.folder.rstrip('/')}/{name}"
+        if name in ("alias_lines", "keyword_lines", "label_lines"):
+            return assign_line_ids(read_text_lines(self.spark, path, source_from_file=False))
+        key = {"post_lines": "source", "chart_lines": "chart"}.get(name)
+        lines = self.spark.read.schema("line string" + (f", {key} string" if key else "")).text(path)
+        return lines.withColumn("fetched_at", F.lit(None).cast("timestamp_ntz"))
+
+
 def read_text_lines(spark: SparkSession, paths, source_from_file: bool = True) -> DataFrame:
     """Read raw text files (one record per line) as (source, line, file_path, block_start).
 
