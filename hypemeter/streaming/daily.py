@@ -20,8 +20,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hypemeter.operators import scoring, terms
@@ -95,8 +94,10 @@ class DailyStreamState:
         mode: str = "counts",
         lateness_days: int = LATENESS_DAYS,
         disorder_hours: int = 0,
+        close_early: bool = True,
     ):
         self.spark = spark
+        self.close_early = close_early
         self.root = root.rstrip("/")
         self.output = output.rstrip("/")
         self.mode = mode
@@ -116,61 +117,77 @@ class DailyStreamState:
     def _read(self, name: str, schema: str) -> DataFrame:
         return writers.read_parquet_or_empty(self.spark, self._path(name), schema)
 
-    def _closed_days(self) -> DataFrame:
-        return self._read("closed", "day date, batch_id long").select("day").distinct()
+    def _closed_days(self, before_batch: int | None = None) -> DataFrame:
+        """The closed days, or those that were closed before a batch."""
+        closed = self._read("closed", "day date, batch_id long")
+        if before_batch is not None:
+            closed = closed.where(F.col("batch_id") < before_batch)
+        return closed.select("day").distinct()
 
     # -- one micro-batch -----------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch's lines to the partial day totals, then close due days."""
-        # the batch feeds several writes and counts: read and parse it once
-        lines = batch.where(F.col("fetched_at").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+        """Add a micro-batch's lines to the partial day totals, then close due days.
+
+        The lines are counted, and the stream's clock and the dropped lines
+        observed, in the pass that writes the totals; no copy of them is kept.
+        """
+        # an observed part of a plan must run even when it turns out to hold no rows
+        batch.sparkSession.conf.set(
+            "spark.sql.adaptive.optimizer.excludedRules",
+            "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation",
+        )
+        fetched, posts_seen, charts_seen = Observation(), Observation(), Observation()
+        lines = batch.where(F.col("fetched_at").isNotNull()).observe(fetched, F.max("fetched_at").alias("clock"))
         post_rows = lines.where(F.col("kind") == "post_lines").select("source", "line", "fetched_at")
         board_rows = lines.where(F.col("kind") == "board_lines").select("line", "fetched_at")
-        closed = F.broadcast(self._closed_days().withColumn("is_closed", F.lit(True)))
+        # a batch that is run again must find the days open that it closed itself
+        closed = F.broadcast(self._closed_days(batch_id).withColumn("is_closed", F.lit(True)))
         in_time = (F.col("fetched_at") < deadline(F.col("day"), self.lateness_days)) & F.col(
             "is_closed"
         ).isNull()
+        n_late = F.count(F.when(~in_time, True)).alias("late")
 
         dated = (
             posts.dated_posts(post_rows, self.tables.feed_sources, board_rows)
             .join(closed, "day", "left")
-            .persist(StorageLevel.MEMORY_AND_DISK)
+            .observe(posts_seen, n_late)
         )
         partial = (
             count_terms(dated.where(in_time), self.dictionary, small=self.lookup_small)
             .where(F.col("pos").isin(*COUNTED_TAGS))
             .select("feed", "day", "term", "n")
         )
-        # range-partitioned on day: one file per day and task range, a busy day split
+        # one file per day and task, a busy day split
         writers.write_day_parquet(
-            partial.withColumn("batch_id", F.lit(batch_id)).repartitionByRange("day", "term"),
+            writers.grouped(partial.withColumn("batch_id", F.lit(batch_id)), "day"),
             self._path("partial_counts"),
             ("batch_id", "day"),
         )
-        n_dropped = dated.where(~in_time).count()
+        n_dropped = posts_seen.get["late"]
 
         if self.mode == "scores":
-            chart_rows = lines.where(F.col("kind") == "chart_lines").select("chart", "line", "fetched_at")
-            parsed = charts.parse_chart_lines(chart_rows).where(F.col("readable")).join(
-                closed, "day", "left"
+            chart_rows = batch.where((F.col("kind") == "chart_lines") & F.col("fetched_at").isNotNull())
+            parsed = (
+                charts.parse_chart_lines(chart_rows.select("chart", "line", "fetched_at"))
+                .where(F.col("readable"))
+                .join(closed, "day", "left")
+                .observe(charts_seen, n_late)
             )
             kept = charts.daily_charts(parsed.where(in_time).select("chart", "line"))
             writers.write_day_parquet(
-                kept.withColumn("batch_id", F.lit(batch_id)).repartitionByRange("day"),
+                writers.grouped(kept.withColumn("batch_id", F.lit(batch_id)), "day"),
                 self._path("partial_charts"),
                 ("batch_id", "day"),
             )
-            n_dropped += parsed.where(~in_time).count()
+            n_dropped += charts_seen.get["late"]
 
-        clock = lines.agg(F.max("fetched_at")).first()[0]
-        dated.unpersist()
-        lines.unpersist()
         self.spark.createDataFrame(
-            [(batch_id, clock, n_dropped)], _PROGRESS_SCHEMA
+            [(batch_id, fetched.get["clock"], n_dropped)], _PROGRESS_SCHEMA
         ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "batch_id"
         ).parquet(self._path("progress"))
-        self.close_due_days()
+        if self.close_early:
+            self.close_due_days()
 
     # -- closing days --------------------------------------------------------
     def clock(self):
@@ -185,7 +202,8 @@ class DailyStreamState:
     def close_due_days(self, close_all: bool = False) -> None:
         """Emit every open day whose lateness bound the clock has reached (all open days
         when ``close_all``, e.g. once a finite input has been read completely)."""
-        clock = self.clock()
+        progress = self._read("progress", _PROGRESS_SCHEMA)
+        clock, batch_id = progress.agg(F.max("clock"), F.max("batch_id")).first()
         if clock is None:
             return
         counts = self._read("partial_counts", _COUNTS_SCHEMA)
@@ -222,7 +240,7 @@ class DailyStreamState:
                 catalog.entity_labels(self.tables.label_lines),
             )
             writers.write_day_parquet(scores, self.output)
-        due.withColumn("batch_id", F.lit(-1).cast("long")).write.mode("append").parquet(
+        due.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
             self._path("closed")
         )
 
@@ -246,8 +264,9 @@ def run_stream(
 ) -> DataFrame:
     """Read all lines currently available as a stream, update the state and return the output.
 
-    With ``close_all`` the input is taken as complete and every open day is
-    emitted at the end; otherwise only days whose bound has passed are.
+    With ``close_all`` the input is taken as complete: days stay open until all
+    of it is read, whatever the order of its lines, and are then emitted.
+    Otherwise a day is emitted as soon as its bound has passed.
     Calling again with the same ``state_root`` resumes from the checkpoint.
     ``paths`` maps a streamed table (post_lines, board_lines, chart_lines) to
     the folder its files arrive in; the catalog tables are read from
@@ -256,7 +275,7 @@ def run_stream(
     base = state_root or f"{checkpoint_dir(spark).rstrip('/')}/streams/{mode}-{uuid.uuid4().hex}"
     out = output or f"{base}/output"
     state = DailyStreamState(
-        spark, folder, f"{base}/state", out, mode, lateness_days, disorder_hours
+        spark, folder, f"{base}/state", out, mode, lateness_days, disorder_hours, close_early=not close_all
     )
     kinds = STREAMED if mode == "scores" else ("post_lines", "board_lines")
     query = (

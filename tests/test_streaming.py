@@ -139,12 +139,32 @@ def test_disorder_allowance(spark):
         [("news_wire", "monster monster ,x,2018-02-18", _ts(D1, 60))],
     ]
     folder = _write_chunks(spark, chunks)
-    strict = run_stream(spark, folder, "counts", max_files_per_trigger=1)
+    strict = run_stream(spark, folder, "counts", max_files_per_trigger=1, close_all=False)
     strict_terms = {(r["day"], r["term"]) for r in strict.collect()}
     assert (D1, "monster") not in strict_terms and (D1, "overwatch") in strict_terms
     lenient = run_stream(spark, folder, "counts", max_files_per_trigger=1, disorder_hours=24)
     lenient_terms = {(r["day"], r["term"]) for r in lenient.collect()}
     assert {(D1, "monster"), (D1, "overwatch"), (D2, "zelda")} <= lenient_terms
+    # a complete input gives the batch result in any order of arrival
+    complete = run_stream(spark, folder, "counts", max_files_per_trigger=1)
+    assert {(r["day"], r["term"]) for r in complete.collect()} == lenient_terms
+
+
+def test_batch_run_again_after_closing_its_days(spark):
+    # made-up lines: one day's, and one that moves the clock past that day's bound
+    rows = [("news_wire", "pong pong ,x,2018-02-18", _ts(D1, 5)), ("news_wire", "link link ,x,2018-02-21", _ts(D1, 80))]
+    folder, base = _write_chunks(spark, [rows]), tempfile.mkdtemp(prefix="hypemeter-again-")
+    state = DailyStreamState(spark, folder, f"{base}/state", f"{base}/output", "counts")
+    lines = Tables(spark, folder).post_lines
+    batch = lines.select(F.lit("post_lines").alias("kind"), "source", F.lit("").alias("chart"), "line", "fetched_at")
+    for _ in range(2):
+        state.process_batch(batch, 0)
+        assert {r.term for r in spark.read.parquet(f"{base}/output").collect()} == {"pong"}
+        assert state.dropped_lines() == 0
+    state.process_batch(batch, 1)
+    assert state.dropped_lines() == 1
+    state.process_batch(batch.limit(0), 2)
+    assert state.dropped_lines() == 1
 
 
 def test_dropped_lines_are_counted(spark, folder):
