@@ -66,7 +66,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = _fold(5) == 0
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(docs.where(~held_out).join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs.where(~held_out), labels)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

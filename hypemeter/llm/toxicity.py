@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hypemeter.llm.words import slices, split_words, starts
@@ -31,7 +31,8 @@ from hypemeter.llm.words import slices, split_words, starts
 GAPS = (1, 2, 3)
 DECAY = 0.5
 STRETCH, STEP = 24, 12
-WORDS_AT_ONCE = 65_536
+WORDS_AT_ONCE = 32_768
+SLICE_BYTES = 4 << 20
 # a word tells the labels apart beyond chance from this log-likelihood ratio on
 SURPRISE = 20.0
 # digits and signs written in place of letters
@@ -108,16 +109,15 @@ NORMS = _norms()
 def word_margins(words: pa.Array, weights: np.ndarray) -> np.ndarray:
     """The folded machine's value of each word, without the offset."""
     out = np.full(len(words), -np.inf)
-    if not len(words):
-        return out
-    letters, sizes, word = _letters(words)
-    order = np.argsort(sizes, kind="stable")
+    # long words last, so that the words of one step need about the same room
+    order = np.argsort(pc.binary_length(words).to_numpy(zero_copy_only=False), kind="stable")
     for start in range(0, len(order), WORDS_AT_ONCE):
         own = order[start : start + WORDS_AT_ONCE]
-        value = np.zeros(len(own))
-        for number, weight in _triples(letters[own], sizes[own]):
+        letters, sizes, word = _letters(words.take(pa.array(own)))
+        value = np.zeros(len(sizes))
+        for number, weight in _triples(letters, sizes):
             value += weights[number] * weight
-        np.maximum.at(out, word[own], value / NORMS[sizes[own]])
+        np.maximum.at(out, own[word], value / NORMS[sizes])
     return out
 
 
@@ -218,28 +218,35 @@ def _logistic(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 NEUTRAL = ToxicityModel(np.zeros(1 << 15), 0.0, 1.0, -5.0)
 
 
+def _sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
+    """The texts of at most ``max_documents`` documents per label, chosen by a hash of their ids.
+
+    Only ids are put in order; texts are fetched for the chosen ones alone.
+    """
+    known = docs.select("doc_id").join(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
+    first, second = (
+        known.where(F.col("toxic") == label).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
+        for label in (0, 1)
+    )
+    chosen = F.broadcast(first.unionByName(second))  # at most 2 * max_documents ids
+    return docs.select("doc_id", "text").where("text IS NOT NULL").join(chosen, "doc_id").select("text", "toxic")
+
+
 def fit_toxicity(
-    labelled: DataFrame, max_documents: int = 3_000, max_words: int = 1_500, landmarks: int = 512
+    docs: DataFrame, labels: DataFrame, max_documents: int = 3_000, max_words: int = 1_500, landmarks: int = 512
 ) -> ToxicityModel:
-    """Train on ``labelled`` (doc_id, text, toxic 0/1).
+    """Train on ``docs`` (doc_id, text) and their ``labels`` (doc_id, toxic 0/1).
 
     At most ``max_documents`` documents per label are used, chosen by a hash,
     and at most ``max_words`` words stand for each label.  Rows without text
     or label are ignored.  When one label is missing or no word tells the two
     apart, every document scores low.
     """
-    place = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id", "text"))
-    sample = (
-        labelled.where("text IS NOT NULL AND toxic IN (0, 1)")
-        .select("text", F.col("toxic").cast("int").alias("toxic"), F.row_number().over(place).alias("place"))
-        .where(F.col("place") <= max_documents)
-        .select("text", "toxic")
-        .persist()
-    )
+    sample = _sample(docs, labels, max_documents).persist()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each word with a hash of the word before it, for the labels it occurs under."""
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             words = split_words(part.column("text"))
             if not len(words.codes):
                 continue
@@ -266,7 +273,7 @@ def fit_toxicity(
         return keep
 
     def margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE_BYTES):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(text_margins(part.column("text"), weights)), part.column("toxic")],
                 names=["margin", "toxic"],
@@ -331,7 +338,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def toxicity(texts):
         model = shared.value
         column = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], names=["text"])
-        margins = [text_margins(x.column(0), model.weights) for x in slices(iter([column]), "text")]
+        margins = [text_margins(x.column(0), model.weights) for x in slices(iter([column]), "text", SLICE_BYTES)]
         value = model.slope * (np.concatenate(margins or [np.empty(0)]) + model.offset) + model.shift
         return type(texts)(1 / (1 + np.exp(-np.clip(value, -50, 50))))
 

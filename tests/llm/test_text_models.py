@@ -22,7 +22,7 @@ def test_toxicity_finds_altered_insults(spark):
     toxic = [f"{t} {rng.choice(words)}{i} {rng.choice(insults)} {t}" for i, t in enumerate(clean)]
     rows = [(i, t, int(i >= 200), "x") for i, t in enumerate(clean + toxic)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int, toxicity string")
-    model = toxicity.fit_toxicity(frame)
+    model = toxicity.fit_toxicity(frame, frame)
     asked = ["you blockhead", "you bl.ock.head", "you b l o c k h e a d", "you blocxkhead", *clean[:20], *ODD]
     docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
     scores = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(docs, model).collect()}
