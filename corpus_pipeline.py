@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Null and empty texts stay.
     """
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text"), labels)
     return toxicity.score_toxicity(docs, model).where(F.col("toxicity") < 0.5).select(*COLUMNS)
 
 
