@@ -51,12 +51,13 @@ def pack(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     end = np.minimum(begin + BLOCK, np.repeat(run_start + counts, blocks_per_run))
     # the selector of a word that starts at each id: the first whose ids all fit
     selector = np.full(len(ids), ESCAPE, dtype=np.int8)
-    padded = np.concatenate([ids, np.zeros(60, dtype=np.uint64)])
-    widest, reach = padded[: len(ids)].copy(), 1
+    # the greatest of the next ``reach`` ids; no step more than doubles the reach
+    widest, reach = ids.copy(), 1
     for s in range(len(SELECTOR_IDS) - 1, -1, -1):  # more and more ids a word; the last that fits stays
-        for k in range(reach, int(SELECTOR_IDS[s])):
-            np.maximum(widest, padded[k : k + len(ids)], out=widest)
-        reach = int(SELECTOR_IDS[s])
+        further = int(SELECTOR_IDS[s]) - reach
+        if 0 < further < len(ids):
+            widest[:-further] = np.maximum(widest[:-further], widest[further:])
+        reach += further
         selector[widest < np.uint64(1) << np.uint64(SELECTOR_BITS[s])] = s
     made, owner, order = [], [], []
     position, active, step = begin.copy(), np.flatnonzero(begin < end), 0
