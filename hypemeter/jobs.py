@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hypemeter.model import AttentionModel
-from hypemeter.operators import clusters, keywords, reports, scoring, terms, trends
+from hypemeter.operators import clusters, credit, keywords, reports, scoring, terms, trends
 from hypemeter.operators.tokens import count_terms, normalize_text, tag_words
 from hypemeter.plans.board_table import apply_crawl, read_current_posts
 from hypemeter.plans.corrections import correct_late_days, punctual_model
@@ -425,6 +425,22 @@ def keyword_score_effect(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def shared_term_credit(spark: SparkSession, folder: str) -> DataFrame:
+    """Mentions of terms that several entities share, divided by what else the posts mention."""
+    m = _model(spark, folder)
+    found = count_terms(
+        keywords.with_digest(m.dated_posts), m.dictionary, keep=("day", "post"), small=m.noun_lookup_small
+    )
+    occurrences = found.groupBy("day", "post", F.lower("term").alias("term")).agg(F.sum("n").alias("n"))
+    return credit.shared_term_credit(occurrences, m.dictionary, small=m.dictionary_small)
+
+
+def mention_chart_lead(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether talk about an entity runs ahead of its chart success or follows it."""
+    m = _model(spark, folder)
+    return credit.mention_chart_lead(m.mention_score, m.chart_score, m.merged_counts, m.charts)
+
+
 def daily_score_from_written_outputs(spark: SparkSession, folder: str) -> DataFrame:
     """Daily scores from the text that the counting, dictionary and chart jobs write, and the labels."""
     out = output_root(spark)
