@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from hypemeter.plans.session import checkpoint_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def scratch_path(spark, name: str) -> str:
     """A new path, never used before, under ``spark.checkpoint.dir``."""
@@ -18,8 +20,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet to the shared scratch folder and read back.
 
     This cuts the lineage: later steps read the files, and losing an executor
-    repeats none of the work before them.
+    repeats none of the work before them.  The shuffle files of that work are
+    deleted as soon as it is written.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
