@@ -152,15 +152,19 @@ def _sets(size: int):
 
 
 def _measure(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b, distance, linked) of set pairs, from their whole sets."""
+    """(a, b, distance, linked) of set pairs, from their whole sets.
+
+    The set of ``b`` is sent to that of ``a``, which moves once for all its pairs.
+    """
     # few pairs are sent to the sets, so that only the sets they name are moved
-    pairs = bounded_broadcast(pairs)
-    left = sets.withColumnsRenamed({"set_id": "a", "shingles": "sa"}).join(pairs, "a")
-    right = sets.withColumnsRenamed({"set_id": "b", "shingles": "sb"}).join(pairs, "b")
+    near = sets.withColumnsRenamed({"set_id": "b", "shingles": "sb"}).join(bounded_broadcast(pairs), "b")
+    leading = sets.withColumnsRenamed({"set_id": "a", "shingles": "sa"}).join(
+        bounded_broadcast(pairs.select("a").distinct()), "a"
+    )
     common = F.size(F.array_intersect("sa", "sb"))
     union = F.size("sa") + F.size("sb") - F.col("common")
     return (
-        left.join(right, ["a", "b"])
+        near.join(leading, "a")
         .select("a", "b", "sa", "sb", common.alias("common"))
         .select("a", "b", "common", union.alias("union"))
         .select(
@@ -212,7 +216,12 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             members.join(lead, "region").where("set_id != pivot").withColumn("apart", sizes_apart),
             "region-pivots",
         )
-        ends = F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")
+        # the one that leads everywhere comes first
+        follows = F.struct(F.xxhash64("pivot"), "pivot") < F.struct(F.xxhash64("set_id"), "set_id")
+        ends = (
+            F.when(follows, F.col("pivot")).otherwise(F.col("set_id")).alias("a"),
+            F.when(follows, F.col("set_id")).otherwise(F.col("pivot")).alias("b"),
+        )
         near = stored(reach.where(F.col("apart") <= radius + 1e-9).select(*ends).distinct(), "near-pairs")
         measured = stored(_measure(near, sets, percent), "set-distances")
         links = measured.where("linked").select("a", "b")
@@ -283,16 +292,23 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     members = stored(_by_size(stored(shared, "shared-regions"), percent), "region-members")
     # one document stands for each set that shares a region
     stands = stored(
-        own.where("n_shingles > 0")
+        own.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .join(members.select("set_id").distinct(), "set_id", "left_semi")
+        .groupBy("set_id", "doc_id")
+        .agg(F.count(F.lit(1)).alias("times"))
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id")),
+        .agg(F.min(F.struct("doc_id", "times")).alias("first"))
+        .select("set_id", "first.*"),
         "set-documents",
     )
-    texts = docs.join(bounded_broadcast(stands), "doc_id").select("set_id", "text")
-    sets = stored(
-        texts.mapInArrow(*_sets(shingle_words)).dropDuplicates(["set_id"]), "shingle-sets"
-    )
+
+    def sets_of(chosen: DataFrame) -> DataFrame:
+        texts = docs.join(bounded_broadcast(chosen), "doc_id").select("set_id", "text")
+        return texts.mapInArrow(*_sets(shingle_words))
+
+    # only sets of repeated rows can come up twice; the others need no shuffle
+    repeated = sets_of(stands.where("times > 1")).dropDuplicates(["set_id"])
+    sets = stored(sets_of(stands.where("times = 1")).unionByName(repeated), "shingle-sets")
     links = _links(members, sets, percent)
     groups = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     grouped = stored(
