@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hypemeter.llm.words import slices, split_words, starts
@@ -135,6 +135,17 @@ def _place(size: int, percent: int, frequent):
     return place, "region long, set_id long, n int"
 
 
+def _buckets(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A bit for each of 4,096 buckets of shingles that a set fills, as 64 numbers per set."""
+    bits = np.zeros(64 * len(counts), dtype=np.uint64)
+    if len(shingles):
+        place = np.repeat(np.arange(len(counts)) * 64, counts) + (shingles >> np.uint64(58)).astype(np.int64)
+        bit = np.uint64(1) << ((shingles >> np.uint64(52)) & np.uint64(63))
+        first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
+        bits[place[first]] = np.bitwise_or.reduceat(bit, first)
+    return bits
+
+
 def _sets(size: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
@@ -144,36 +155,61 @@ def _sets(size: int):
                 meant = _set_ids(shingles, counts) == part.column("set_id").to_numpy()
                 offsets = pa.array(starts(counts).astype(np.int32))
                 made = pa.ListArray.from_arrays(offsets, pa.array(shingles.view(np.int64)))
+                each = pa.array(np.arange(len(counts) + 1, dtype=np.int32) * 64)
+                buckets = pa.ListArray.from_arrays(each, pa.array(_buckets(shingles, counts).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("set_id"), made], names=["set_id", "shingles"]
+                    [part.column("set_id"), made, buckets, pa.array(counts)],
+                    names=["set_id", "shingles", "buckets", "size"],
                 ).filter(pa.array(meant))
 
-    return sets, "set_id long, shingles array<long>"
+    return sets, "set_id long, shingles array<long>, buckets array<long>, size long"
 
 
-def _measure(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b, distance, linked) of set pairs, from their whole sets.
+def _pair_up(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the other columns of both sets, marked _a and _b.
 
-    The set of ``b`` is sent to that of ``a``, which moves once for all its pairs.
+    That of ``b`` is sent to that of ``a``, which moves once for all its pairs.
     """
+    columns = [c for c in sets.columns if c != "set_id"]
+    near = sets.withColumnsRenamed({"set_id": "b"} | {c: f"{c}_b" for c in columns})
+    leading = sets.withColumnsRenamed({"set_id": "a"} | {c: f"{c}_a" for c in columns})
     # few pairs are sent to the sets, so that only the sets they name are moved
-    near = sets.withColumnsRenamed({"set_id": "b", "shingles": "sb"}).join(bounded_broadcast(pairs), "b")
-    leading = sets.withColumnsRenamed({"set_id": "a", "shingles": "sa"}).join(
-        bounded_broadcast(pairs.select("a").distinct()), "a"
+    return near.join(bounded_broadcast(pairs), "b").join(
+        leading.join(bounded_broadcast(pairs.select("a").distinct()), "a"), "a"
     )
-    common = F.size(F.array_intersect("sa", "sb"))
-    union = F.size("sa") + F.size("sb") - F.col("common")
-    return (
-        near.join(leading, "a")
-        .select("a", "b", "sa", "sb", common.alias("common"))
-        .select("a", "b", "common", union.alias("union"))
-        .select(
-            "a",
-            "b",
-            (1 - F.col("common") / F.col("union")).alias("distance"),
-            (100 * F.col("common").cast("long") >= percent * F.col("union").cast("long")).alias("linked"),
-        )
+
+
+def _compared(pairs: DataFrame, common: Column, percent: int) -> DataFrame:
+    """(a, b, distance, linked) for pairs with ``common`` shingles."""
+    counted = pairs.select("a", "b", common.alias("common"), (F.col("size_a") + F.col("size_b")).alias("both"))
+    union = F.col("both") - F.col("common")
+    return counted.select(
+        "a",
+        "b",
+        (1 - F.col("common") / union).alias("distance"),
+        (100 * F.col("common").cast("long") >= percent * union).alias("linked"),
+    )
+
+
+def _measure(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b, distance, linked) of set pairs; for those not linked, the distance may be greater.
+
+    A bucket that only one set fills holds a shingle that the other lacks.
+    This settles most pairs that are not linked; only the others are compared whole.
+    """
+
+    def only_in(one: str, other: str) -> Column:
+        apart = F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))
+        return F.aggregate(apart, F.lit(0), lambda total, n: total + n)
+
+    most = F.least(
+        F.col("size_a") - only_in("buckets_a", "buckets_b"), F.col("size_b") - only_in("buckets_b", "buckets_a")
     )
+    sketched = _pair_up(pairs, sets.select("set_id", "buckets", "size"))
+    bounds = stored(_compared(sketched, most, percent), "set-bounds")
+    whole = _pair_up(bounds.where("linked").select("a", "b"), sets.select("set_id", "shingles", "size"))
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    return _compared(whole, common, percent).unionByName(bounds.where("NOT linked"))
 
 
 def _by_size(members: DataFrame, percent: int) -> DataFrame:
