@@ -228,18 +228,19 @@ class DailyStreamState:
         )
         day_counts = whole.where(F.col("n") >= terms.feed_threshold())
         if self.mode == "counts":
-            writers.write_day_parquet(day_counts, self.output)
+            finished = day_counts
         else:
             day_charts = chart_part.join(due, "day").drop("batch_id")
             hits = scoring.dictionary_hits(
                 terms.merged_term_counts(day_counts), self.dictionary, small=self.small
             )
-            scores = scoring.daily_score(
+            finished = scoring.daily_score(
                 scoring.mention_score(hits),
                 scoring.chart_score(day_charts, self.dictionary, small=self.small),
                 catalog.entity_labels(self.tables.label_lines),
             )
-            writers.write_day_parquet(scores, self.output)
+        # else every task would write a file for each day
+        writers.write_day_parquet(writers.grouped(finished, "day"), self.output)
         due.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
             self._path("closed")
         )

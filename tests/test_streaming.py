@@ -174,3 +174,21 @@ def test_dropped_lines_are_counted(spark, folder):
     # dark@72h and zelda@80h posts and the pong@90h board line miss their bound;
     # the line without a fetch time is ignored, not counted
     assert state.dropped_lines() == 3
+
+
+def test_a_closed_day_is_one_file_however_many_tasks_computed_it(spark):
+    # made-up board lines with enough different words for every task
+    words = " ".join(a + b for a in "abcdef" for b in "ghijkl")
+    tables = _tables()
+    tables["board_lines"] = ([(f"1,{d},{words},x", _ts(d, 2)) for d in (D1, D2)], tables["board_lines"][1])
+    folder = _write_in_fetch_order(spark, tables, 1)
+    output = os.path.join(folder, "output")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        run_stream(spark, folder, "counts", output=output)
+    finally:
+        spark.conf.set(coalesce, before)
+    for day in (D1, D2):
+        assert len([f for f in os.listdir(f"{output}/day={day}") if f.endswith(".parquet")]) == 1
