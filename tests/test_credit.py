@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+from hypemeter import jobs
 from hypemeter.operators import credit
 
 POSTS = "day date, terms array<struct<term: string, n: long>>"
@@ -62,3 +63,9 @@ def test_credit_equals_a_direct_count(spark):
     want = _expected(posts, given)
     assert rows.keys() == want.keys()
     assert all(abs(rows[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_lead_of_mentions_reads_the_posts_once(spark, sf0001):
+    # the posts are counted before; scores and counted days both come from these counts
+    read = jobs.mention_chart_lead(spark, sf0001).inputFiles()
+    assert not [f for f in read if "post_lines" in f or "board_lines" in f]
