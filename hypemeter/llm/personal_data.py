@@ -5,8 +5,8 @@ and international phone numbers.  Beside them, generators of high recall
 propose further spans, overlapping or not: any run of digits as long as an
 account or card number, phone-like digit groups without a country code, and
 loose address forms.  Gradient-boosted trees score these candidates by format
-and context.  They learn from a bounded sample, where candidates that are
-also spans of a fixed format count as personal data, and a threshold
+and context.  They learn from the candidates of all documents, where those that
+are also spans of a fixed format count as personal data, and a threshold
 calibrated on held-out documents selects what is added.
 
 Everything runs as column expressions: the trained trees are turned into one.
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 CONTEXT = 12
 CALIBRATION_GROUP = 10
+LEAF_CANDIDATES = 10
 SPAN = "struct<start: int, end: int, match: string>"
 
 # Leftmost matches that do not overlap, as of the plain patterns in the
@@ -180,16 +181,11 @@ def _same_place(a: Column, b: Column) -> Column:
     return (a.start == b.start) & (a.end == b.end)
 
 
-def fit_candidates(docs: DataFrame, max_documents: int = 8_000, precision: float = 0.8) -> CandidateModel | None:
-    """Train on the candidates of at most ``max_documents`` documents, chosen by a hash.
+def count_candidates(docs: DataFrame) -> DataFrame:
+    """The candidates of all documents as (part, label, features, n): alike ones are one row with their number.
 
-    A quarter of them calibrates the threshold: going down from the highest
-    score, it is the last one where ``precision`` of the candidates around it
-    are personal data.  None when the sample holds only one class, or no
-    score is that precise.
+    ``part`` is one of four, by a hash of the text.
     """
-    sample = docs.select("text").orderBy(F.xxhash64("text")).limit(max_documents).repartition(32)
-    found = find_candidates(sample)
     fixed = F.concat(*FORMATS)
     candidates = F.concat(
         *(
@@ -203,24 +199,41 @@ def fit_candidates(docs: DataFrame, max_documents: int = 8_000, precision: float
             for g in GENERATORS
         )
     )
-    rows = (
-        found.select(F.pmod(F.xxhash64("text"), F.lit(4)).alias("part"), F.explode(candidates).alias("c"))
-        .select("part", "c.label", array_to_vector("c.features").alias("features"))
-        .persist()
+    return (
+        find_candidates(docs.select("text"))
+        .select(F.pmod(F.xxhash64("text"), F.lit(4)).alias("part"), F.explode(candidates).alias("c"))
+        .groupBy("part", "c.label", "c.features")
+        .agg(F.count(F.lit(1)).cast("double").alias("n"))
     )
+
+
+def fit_candidates(docs: DataFrame, precision: float = 0.8) -> CandidateModel | None:
+    """Train on the candidates of all documents.
+
+    A quarter of the documents calibrates the threshold: going down from the
+    highest score, it is the last one where ``precision`` of the candidates
+    around it are personal data.  None when there is only one class to learn
+    from, or no score is that precise.
+    """
+    rows = count_candidates(docs).withColumn("features", array_to_vector("features")).persist()
     try:
         training = rows.where("part != 0")
-        if training.select("label").distinct().count() < 2:
+        classes = training.groupBy("label").agg(F.sum("n").alias("n")).collect()
+        if len(classes) < 2:
             return None
-        booster = GBTClassifier(maxDepth=3, maxIter=12, stepSize=0.3, seed=1, maxBins=32, minInstancesPerNode=10)
+        # a leaf stands for at least ten candidates, however many of them are alike
+        least = min(0.49, LEAF_CANDIDATES / sum(c.n for c in classes))
+        booster = GBTClassifier(
+            maxDepth=3, maxIter=12, stepSize=0.3, seed=1, maxBins=32, weightCol="n", minWeightFractionPerNode=least
+        )
         model = booster.fit(training)
         score = vector_to_array("rawPrediction")[1]
+        # scores are bounded, so rounding leaves a few thousand levels
         levels = (
             model.transform(rows.where("part = 0"))
             .groupBy(F.round(score, 3).alias("score"))
-            .agg(F.sum("label").alias("real"), F.count(F.lit(1)).alias("n"))
+            .agg(F.sum(F.col("label") * F.col("n")).alias("real"), F.sum("n").alias("n"))
             .orderBy(F.desc("score"))
-            .limit(10_000)
             .collect()
         )
     finally:

@@ -82,3 +82,11 @@ def test_empty_table_and_single_class(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.fit_candidates(docs) is None
     assert personal_data.find_personal_data(docs, None).count() == 0
+
+
+def test_every_document_counts_in_training(spark):
+    # made-up card-like numbers, one in each of more documents than fit a small sample
+    docs = spark.range(20_000).select(F.concat(F.lit("order 4000000000000 x"), F.col("id").cast("string")).alias("text"))
+    counted = personal_data.count_candidates(docs)
+    assert counted.where("features[0] = 1").agg(F.sum("n")).first()[0] == 20_000
+    assert counted.count() < 100
