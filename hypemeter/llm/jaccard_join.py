@@ -1,19 +1,18 @@
 """Exact similarity join of documents on their word shingles, in the metric space of sets.
 
-The Jaccard distance between shingle sets is a metric, so distances to a few
-pivots bound all others.  Unrelated texts are all at distance 1, where no
-document could serve as a pivot, so the space is cut in two steps:
-
-1. The first pivots are single shingles, rarest first.  A set's home region
-   is that of its first shingle.  A set within the radius can miss only so
-   many of its neighbour's shingles, which gives the window of further
-   regions it is copied to; any two linked sets then share a region.  Regions
-   are split further by size, which linked sets nearly share.
-2. Inside a region, documents become pivots.  Members within the radius of a
-   pivot are linked through it.  By the triangle inequality they need no
-   further comparison unless another member lies within the radius of their
-   distance to the pivot.  What is left of a region is joined again, with
-   twice as many pivots, until all its members are connected or compared.
+The number of shingles that only one of two sets holds is a metric, and two
+sets are linked when it is small for their sizes.  Unrelated texts are all
+equally far apart, so the space is cut in two steps:
+
+1. Each set is projected to many blocks of the shingle space.  Linked sets
+   differ in fewer shingles than there are blocks, so they are equal in some
+   of them: a block's contents name a region, and any two linked sets share one.
+2. Inside a region, one document is the pivot that all others are measured
+   against.  Those near it are linked through it.  The triangle inequality,
+   sharpened by which shingles differ from the pivot, bounds all other
+   distances: two sets can be linked only if they differ from the pivot in the
+   same way.  The shingles they may have in common there name the regions of
+   the next round, until no region is left.
 
 Equal sets count as one throughout, and the result is the connected groups,
 so a group of thousands of copies costs a comparison each, not all pairs.
@@ -30,15 +29,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hypemeter.llm.words import slices, split_words, starts
+from hypemeter.llm.words import ragged_take, slices, split_words, starts
 from hypemeter.operators.components import connected_components
 from hypemeter.plans.joins import bounded_broadcast
 from hypemeter.plans.scratch import stored
 
-# Frequent shingles that are told apart by count when pivots are ordered; the
-# order decides how even the regions are, never what is found.
-ORDERED_SHINGLES = 100_000
-FREQUENT_IN_SLICE = 3
+# Text hashed at a time; its shingles take about twenty times as much memory.
+SET_BYTES = 4 << 20
+# Regions of so few sets are compared pair by pair, four times as many in each round.
+FEW_SETS = 8
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
@@ -80,89 +79,98 @@ def _set_ids(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def _describe(size: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per document, and a row per shingle that a slice of documents repeats."""
         with np.errstate(over="ignore"):
-            for part in slices(batches, "text"):
+            for part in slices(batches, "text", SET_BYTES):
                 shingles, counts = shingle_sets(part.column("text"), size)
-                ids = _set_ids(shingles, counts)
-                values, times = np.unique(shingles, return_counts=True)
-                often = times >= FREQUENT_IN_SLICE
-                extra = int(often.sum())
-                empty, missing = pa.nulls(extra, pa.int64()), pa.nulls(len(counts), pa.int64())
-                columns = [
-                    (part.column("doc_id"), empty),
-                    (pa.array(counts), empty),
-                    (pa.array(ids), empty),
-                    (missing, pa.array(values[often].view(np.int64))),
-                    (missing, pa.array(times[often])),
-                ]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.concat_arrays(c) for c in columns],
-                    names=["doc_id", "n_shingles", "set_id", "shingle", "times"],
+                    [part.column("doc_id"), pa.array(counts), pa.array(_set_ids(shingles, counts))],
+                    names=["doc_id", "n_shingles", "set_id"],
                 )
 
-    return describe, "doc_id long, n_shingles long, set_id long, shingle long, times long"
+    return describe, "doc_id long, n_shingles long, set_id long"
+
+
+def _most_apart(n, percent: int):
+    """In how many shingles a set of ``n`` and a set linked with it can differ."""
+    return (n + 100 * n // percent) * (100 - percent) // (100 + percent)
+
+
+def _level_starts(percent: int) -> np.ndarray:
+    """Set sizes at which levels start; linked sets lie in one level or two neighbouring ones."""
+    made = [1]
+    while made[-1] < 1 << 40:
+        made.append(max(2 * made[-1], -(-100 * made[-1] // percent)))
+    return np.array(made)
+
 
+def _project(shingles: np.ndarray, counts: np.ndarray, level: np.ndarray, blocks: np.ndarray, kept: np.ndarray):
+    """(region, row) of the ``kept`` fullest of the ``blocks`` that each set is cut into.
+
+    Sets that differ in fewer shingles than either keeps blocks share a region:
+    all rank equal blocks alike, and too few differ to fill either's choice.
+    """
+    row = np.repeat(np.arange(len(counts)), counts)
+    block = ((shingles >> np.uint64(32)) * blocks.astype(np.uint64)[row]) >> np.uint64(32)
+    first = np.flatnonzero(np.r_[True, (block[1:] != block[:-1]) | (row[1:] != row[:-1])])
+    load = np.minimum(np.diff(np.r_[first, len(shingles)]), 255)
+    row, block = row[first], block[first]
+    region = _mix(np.add.reduceat(_mix(shingles), first) + level.astype(np.uint64)[row])
+    rank = (row << 40 | (255 - load) << 32).astype(np.uint64) | region >> np.uint64(32)
+    order = np.argsort(rank, kind="stable")
+    filled = np.bincount(row, minlength=len(counts))
+    place = np.arange(len(row)) - np.repeat(starts(filled)[:-1], filled)
+    chosen = order[place < kept[row]]
+    regions, rows = [region[chosen]], [row[chosen]]
+    for i in np.flatnonzero(filled < kept).tolist():
+        # empty blocks are equal too; they come last, by number
+        empty = np.setdiff1d(np.arange(blocks[i]), block[row == i].astype(np.int64))[: kept[i] - filled[i]]
+        regions.append(_mix(_mix(empty.astype(np.uint64) + np.uint64(1)) + np.uint64(level[i])))
+        rows.append(np.full(len(empty), i))
+    return np.concatenate(regions), np.concatenate(rows)
+
+
+def _place(size: int, percent: int):
+    level_starts = _level_starts(percent)
 
-def _place(size: int, percent: int, frequent):
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The regions of each set: its first pivots, as many as a neighbour may miss, and one."""
-        hot, rank = frequent.value
+        """The regions of each set, in its own level and in the next if a linked set may lie there."""
         with np.errstate(over="ignore"):
-            for part in slices(batches, "text"):
+            for part in slices(batches, "text", SET_BYTES):
                 shingles, counts = shingle_sets(part.column("text"), size)
                 ids = _set_ids(shingles, counts)
-                order = shingles >> np.uint64(1)
-                if len(hot):
-                    at = np.minimum(np.searchsorted(hot, shingles), len(hot) - 1)
-                    order = np.where(hot[at] == shingles, rank[at], order)
-                ends = starts(counts)
-                for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
-                    order[a:b].sort()
                 _, own = np.unique(ids, return_index=True)
                 own = own[counts[own] > 0]
-                regions = counts[own] - -(-counts[own] * percent // 100) + 1
-                picks = np.repeat(ends[own] - starts(regions)[:-1], regions) + np.arange(regions.sum())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(order[picks].view(np.int64)),
-                        pa.array(np.repeat(ids[own], regions)),
-                        pa.array(np.repeat(counts[own], regions).astype(np.int32)),
-                    ],
-                    names=["region", "set_id", "n"],
-                )
-
-    return place, "region long, set_id long, n int"
-
-
-def _buckets(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """A bit for each of 4,096 buckets of shingles that a set fills, as 64 numbers per set."""
-    bits = np.zeros(64 * len(counts), dtype=np.uint64)
-    if len(shingles):
-        place = np.repeat(np.arange(len(counts)) * 64, counts) + (shingles >> np.uint64(58)).astype(np.int64)
-        bit = np.uint64(1) << ((shingles >> np.uint64(52)) & np.uint64(63))
-        first = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-        bits[place[first]] = np.bitwise_or.reduceat(bit, first)
-    return bits
+                level = np.searchsorted(level_starts, counts[own], side="right")
+                above = 100 * counts[own] >= percent * level_starts[level]
+                for sets, at in ((own, level), (own[above], level[above] + 1)):
+                    if not len(sets):
+                        continue
+                    kept = _most_apart(counts[sets], percent) + 1
+                    blocks = (_most_apart(level_starts[at] - 1, percent) + 1) * 5 // 4 + 4
+                    taken = ragged_take(shingles, starts(counts), sets)
+                    region, row = _project(taken, counts[sets], at, blocks, kept)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(region.view(np.int64)), pa.array(ids[sets][row])], names=["region", "set_id"]
+                    )
+
+    return place, "region long, set_id long"
 
 
 def _sets(size: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
-            for part in slices(batches, "text"):
+            for part in slices(batches, "text", SET_BYTES):
                 shingles, counts = shingle_sets(part.column("text"), size)
                 # another row may carry the same doc_id with another text
                 meant = _set_ids(shingles, counts) == part.column("set_id").to_numpy()
                 offsets = pa.array(starts(counts).astype(np.int32))
                 made = pa.ListArray.from_arrays(offsets, pa.array(shingles.view(np.int64)))
-                each = pa.array(np.arange(len(counts) + 1, dtype=np.int32) * 64)
-                buckets = pa.ListArray.from_arrays(each, pa.array(_buckets(shingles, counts).view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("set_id"), made, buckets, pa.array(counts)],
-                    names=["set_id", "shingles", "buckets", "size"],
+                    [part.column("set_id"), made, pa.array(counts)],
+                    names=["set_id", "shingles", "size"],
                 ).filter(pa.array(meant))
 
-    return sets, "set_id long, shingles array<long>, buckets array<long>, size long"
+    return sets, "set_id long, shingles array<long>, size long"
 
 
 def _pair_up(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -179,50 +187,38 @@ def _pair_up(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _compared(pairs: DataFrame, common: Column, percent: int) -> DataFrame:
-    """(a, b, distance, linked) for pairs with ``common`` shingles."""
-    counted = pairs.select("a", "b", common.alias("common"), (F.col("size_a") + F.col("size_b")).alias("both"))
-    union = F.col("both") - F.col("common")
-    return counted.select(
-        "a",
-        "b",
-        (1 - F.col("common") / union).alias("distance"),
-        (100 * F.col("common").cast("long") >= percent * union).alias("linked"),
-    )
-
-
 def _measure(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b, distance, linked) of set pairs; for those not linked, the distance may be greater.
-
-    A bucket that only one set fills holds a shingle that the other lacks.
-    This settles most pairs that are not linked; only the others are compared whole.
-    """
-
-    def only_in(one: str, other: str) -> Column:
-        apart = F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))
-        return F.aggregate(apart, F.lit(0), lambda total, n: total + n)
-
-    most = F.least(
-        F.col("size_a") - only_in("buckets_a", "buckets_b"), F.col("size_b") - only_in("buckets_b", "buckets_a")
+    """Set pairs (a, b, onward) with ``linked`` and, for those marked ``onward``, the shingles
+    that only one of both holds."""
+    both = F.col("size_a") + F.col("size_b")
+    apart = both - 2 * F.size(F.array_intersect("shingles_a", "shingles_b"))
+    differing = F.concat(F.array_except("shingles_a", "shingles_b"), F.array_except("shingles_b", "shingles_a"))
+    return _pair_up(pairs, sets).select(
+        "a", "b", "onward", "size_a", "size_b",
+        ((100 + percent) * apart <= (100 - percent) * both).alias("linked"),
+        F.when(F.col("onward"), differing).alias("differing"),
     )
-    sketched = _pair_up(pairs, sets.select("set_id", "buckets", "size"))
-    bounds = stored(_compared(sketched, most, percent), "set-bounds")
-    whole = _pair_up(bounds.where("linked").select("a", "b"), sets.select("set_id", "shingles", "size"))
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return _compared(whole, common, percent).unionByName(bounds.where("NOT linked"))
 
 
-def _by_size(members: DataFrame, percent: int) -> DataFrame:
-    """Regions split into size classes as wide as linked sets may differ.
+def _shared(placed: DataFrame) -> DataFrame:
+    """(region, set_id, company) of ``placed`` (region, set_id, side) where new links are possible.
 
-    Linked sets lie in one class or two neighbouring ones, so each set also
-    joins the class above its own.
+    A region needs two sets, from both sides if it has sides.  Regions with the
+    same sets become one; ``company`` adds up the sets met in all of them.
     """
-    level = F.floor(F.log(F.col("n").cast("double")) / -F.log(F.lit(percent / 100 - 1e-9))).cast("int")
-    both = F.array(F.xxhash64("region", level), F.xxhash64("region", level + 1))
-    split = members.select(F.explode(both).alias("region"), "set_id", "n")
-    ends = split.groupBy("region").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-    return split.join(ends.where("low < high").select("region"), "region", "left_semi")
+    ordered, whole = Window.partitionBy("region").orderBy("set_id"), Window.partitionBy("region")
+    once = placed.withColumn("before", F.lag("set_id").over(ordered)).where("before IS NULL OR before != set_id")
+    return (
+        once.select(
+            "set_id",
+            F.bit_xor(F.xxhash64("set_id")).over(whole).alias("region"),
+            F.count(F.lit(1)).over(whole).alias("company"),
+            F.coalesce(F.min("side").over(whole) < F.max("side").over(whole), F.lit(True)).alias("mixed"),
+        )
+        .where("company > 1 AND mixed")
+        .groupBy("region", "set_id")
+        .agg(F.sum("company").alias("company"))
+    )
 
 
 def _unconnected(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -235,60 +231,76 @@ def _unconnected(members: DataFrame, links: DataFrame) -> DataFrame:
     return members.join(ends.where("low < high").select("region"), "region", "left_semi")
 
 
+def _pairs(members: DataFrame, few: int) -> DataFrame:
+    """(a, b, onward): all pairs of regions of ``few`` sets; in others the pivot ``a`` and each other set.
+
+    The most central set leads, the one that met most others at first.  The
+    closer a pivot is to the middle of its region, the less the others have in
+    common beyond it.
+    """
+    first = F.struct((-F.col("central")).alias("central"), "set_id")
+    ranked = members.select("region", first.alias("b"))
+    regions = ranked.groupBy("region").agg(F.min("b").alias("a"), F.count(F.lit(1)).alias("size"))
+    small = ranked.join(regions.where(F.col("size") <= few).select("region"), "region")
+    every = small.join(small.withColumnRenamed("b", "a"), "region").select("a", "b", F.lit(False).alias("onward"))
+    led = ranked.join(regions.where(F.col("size") > few), "region").select("a", "b", F.lit(True).alias("onward"))
+    return (
+        every.unionByName(led)
+        .where("a < b")
+        .groupBy(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
+        .agg(F.max("onward").alias("onward"))
+    )
+
+
+def _beyond_pivots(measured: DataFrame, percent: int) -> DataFrame:
+    """(region, set_id, side) for sets that may be linked without being linked through their pivot.
+
+    Let x and y be the shingles in which two sets differ from the pivot.  The
+    sets differ in len(x) + len(y) - 2 * common ones, so linked sets have a
+    least number of them in common, and share one of the first few of each
+    when all are ordered alike, rarest first.  At least one of both is not
+    linked with the pivot.  Pairs with one linked set have regions with two sides.
+    """
+    far = measured.where("onward AND NOT linked").select("a").distinct()
+    n, size = F.size("differing"), F.col("size_b")
+    most = F.floor((size + F.floor(100 * size / percent)) * (100 - percent) / (100 + percent))
+    nearer = F.floor((100 - percent) * (F.col("size_a") - size) / (100 + percent))
+    # the least in common with a set not linked with the pivot, and with one that is
+    with_far, with_near = F.ceil((n + 1 + nearer) / 2), F.greatest(F.lit(1), n - most)
+    ways = measured.where("onward").join(far, "a", "left_semi").select(
+        "a", "b", "linked", n.alias("n"),
+        (n - with_far + 1).cast("int").alias("to_far"),
+        (n - with_near + 1).cast("int").alias("to_near"),
+        F.explode("differing").alias("way"),
+    )
+    ways = ways.withColumn("way", F.xxhash64("a", "way"))
+    common = ways.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("way"))).where("times > 1")
+    of_set = Window.partitionBy("a", "b")
+    place = F.col("n") - F.count(F.lit(1)).over(of_set) + F.row_number().over(of_set.orderBy("times", "way"))
+    placed = common.withColumn("place", place)
+    sides = placed.where(F.when(F.col("linked"), F.col("place") <= F.col("to_far")).otherwise(F.col("place") <= F.col("to_near")))
+    return (
+        placed.where("NOT linked AND place <= to_far")
+        .select(F.col("way").alias("region"), F.col("b").alias("set_id"), F.lit(None).cast("boolean").alias("side"))
+        .unionByName(sides.select(F.xxhash64("way").alias("region"), F.col("b").alias("set_id"), F.col("linked").alias("side")))
+    )
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect the same sets as all links inside the regions."""
-    radius = 1 - percent / 100
-    found, pivots = None, 1
+    central = stored(members.groupBy("set_id").agg(F.sum("company").alias("central")), "central-sets")
+    found, few = None, FEW_SETS
     while True:
-        # the same sets lead in all regions they share, so pairs repeat and are measured once
-        place = Window.partitionBy("region").orderBy(F.xxhash64("set_id"), "set_id")
-        lead = (
-            members.withColumn("place", F.row_number().over(place))
-            .where(F.col("place") <= pivots)
-            .select("region", F.col("set_id").alias("pivot"), F.col("n").alias("pivot_n"))
-        )
-        sizes_apart = 1 - F.least("n", "pivot_n") / F.greatest("n", "pivot_n")
-        reach = stored(
-            members.join(lead, "region").where("set_id != pivot").withColumn("apart", sizes_apart),
-            "region-pivots",
-        )
-        # the one that leads everywhere comes first
-        follows = F.struct(F.xxhash64("pivot"), "pivot") < F.struct(F.xxhash64("set_id"), "set_id")
-        ends = (
-            F.when(follows, F.col("pivot")).otherwise(F.col("set_id")).alias("a"),
-            F.when(follows, F.col("set_id")).otherwise(F.col("pivot")).alias("b"),
-        )
-        near = stored(reach.where(F.col("apart") <= radius + 1e-9).select(*ends).distinct(), "near-pairs")
-        measured = stored(_measure(near, sets, percent), "set-distances")
+        pairs = stored(_pairs(members.join(central, "set_id"), few), "near-pairs")
+        measured = stored(_measure(pairs, sets, percent), "set-distances")
         links = measured.where("linked").select("a", "b")
         found = links if found is None else found.unionByName(links)
-        known = reach.select("region", "set_id", "n", "pivot", "apart", *ends).join(measured, ["a", "b"], "left")
-        known = known.select(
-            "region", "set_id", "n", "pivot",
-            F.coalesce("linked", F.lit(False)).alias("linked"),
-            F.coalesce("distance", "apart").alias("distance"),
-        )
-        # the nearest member outside each pivot's ball
-        outside = known.groupBy("region", "pivot").agg(
-            F.min(F.when(~F.col("linked"), F.col("distance"))).alias("outside")
-        )
-        settled = F.col("linked") & (
-            F.col("outside").isNull() | (F.col("outside") > F.col("distance") + radius + 1e-9)
-        )
-        left = (
-            known.join(outside, ["region", "pivot"])
-            .groupBy("region", "set_id", "n")
-            .agg(F.max(settled).alias("settled"))
-            .where(~F.col("settled"))
-            .drop("settled")
-            .join(lead.select("region", F.col("pivot").alias("set_id")), ["region", "set_id"], "left_anti")
-        )
-        members = stored(left, "region-members")
+        members = stored(_shared(_beyond_pivots(measured, percent)), "region-members")
         if not members.isEmpty():
             members = stored(_unconnected(members, found), "region-members")
         if members.isEmpty():
-            return found.distinct()
-        pivots *= 2
+            return found
+        few *= 4
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -301,31 +313,10 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     Documents without words are linked with nothing, not even each other.
     Repeated rows are kept; other columns are ignored.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    described = stored(docs.mapInArrow(*_describe(shingle_words)), "document-sets")
-    own = described.where("shingle IS NULL").select("doc_id", "n_shingles", "set_id")
-    top = (
-        described.where("shingle IS NOT NULL")
-        .groupBy("shingle")
-        .agg(F.sum("times").alias("times"))
-        .orderBy(F.desc("times"), "shingle")
-        .limit(ORDERED_SHINGLES)
-        .toPandas()
-    )
-    values = top["shingle"].to_numpy(dtype=np.int64).view(np.uint64)
-    rank = (np.uint64(1) << np.uint64(63)) + np.arange(len(top), 0, -1).astype(np.uint64)
-    by_value = np.argsort(values)
-    frequent = spark.sparkContext.broadcast((values[by_value], rank[by_value]))
-    placed = docs.mapInArrow(*_place(shingle_words, percent, frequent))
-    whole = Window.partitionBy("region")
-    shared = (
-        placed.select("*", F.min("set_id").over(whole).alias("low"), F.max("set_id").over(whole).alias("high"))
-        .where("low < high")
-        .select("region", "set_id", "n")
-        .distinct()
-    )
-    members = stored(_by_size(stored(shared, "shared-regions"), percent), "region-members")
+    own = stored(docs.mapInArrow(*_describe(shingle_words)), "document-sets")
+    placed = docs.mapInArrow(*_place(shingle_words, percent)).withColumn("side", F.lit(None).cast("boolean"))
+    members = stored(_shared(placed), "region-members")
     # one document stands for each set that shares a region
     stands = stored(
         own.where("n_shingles > 0 AND doc_id IS NOT NULL")

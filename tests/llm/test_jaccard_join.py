@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from hypemeter.llm import jaccard_join
 from hypemeter.llm.jaccard_join import similar_documents
 
 
@@ -56,3 +57,27 @@ def test_equals_all_pairs(spark, size, percent):
 
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_far_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # made-up copies of one text, each with other words changed: too far apart to be linked
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(300)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 81):
+        changed = set(rng.sample(range(300), 9))
+        rows.append((i, " ".join(f"new{i}x{k}" if k in changed else w for k, w in enumerate(base))))
+    compared = []
+    stored = jaccard_join.stored
+
+    def counted(df, name):
+        made = stored(df, name)
+        if name == "near-pairs":
+            compared.append(made.count())
+        return made
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = similar_documents(docs.repartition(4), 4, 85).collect()
+    assert sorted(map(tuple, found)) == _expected(rows, 4, 85)
+    assert sum(compared) < len(rows) * (len(rows) - 1) // 2
