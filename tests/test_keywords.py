@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from hypemeter.operators import keywords, scoring
+from hypemeter.operators import keywords, scoring, tokens
 
 DICTIONARY = "term string, entity_id long, weight double"
 
@@ -52,3 +52,14 @@ def test_suggestions_of_a_small_table(spark):
     (row,) = keywords.keyword_suggestions(posts, dictionary, small=True, lookup_small=True).collect()
     assert tuple(row) == (3, "castle", 6, 4.0)
     assert keywords.keyword_suggestions(posts.limit(0), dictionary).count() == 0
+
+
+def test_term_sets_hold_one_row_per_post(spark):
+    # made-up posts: a repeated one, two forms of one noun, one without terms
+    rows = [(1, "Zelda zelda 젤다는 ", "젤다"), (1, "Zelda zelda 젤다는 ", "젤다"), (2, "12", None), (3, None, "성에서 A")]
+    posts = spark.createDataFrame(rows, "post long, title string, body string")
+    dictionary = spark.createDataFrame([("젤다", 3, 1.0)], DICTIONARY)
+    for small in (True, False):
+        once, sets = tokens.term_sets(posts, dictionary, small=small)
+        assert sorted(r.post for r in once.collect()) == [1, 2, 3]
+        assert sorted((r.post, sorted(r.terms)) for r in sets.collect()) == [(1, ["zelda", "젤다"]), (3, ["a", "성"])]
