@@ -36,7 +36,7 @@ from hypemeter.plans.scratch import stored
 
 # Text hashed at a time; its shingles take about twenty times as much memory.
 SET_BYTES = 4 << 20
-# Regions of so few sets are compared pair by pair, four times as many in each round.
+# Regions of so few sets are compared pair by pair; larger ones only with their pivot.
 FEW_SETS = 8
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
@@ -286,11 +286,20 @@ def _beyond_pivots(measured: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _largest_whole(members: DataFrame, most: int) -> int:
+    """The size up to which regions are compared pair by pair: any size, once all pairs of all
+    regions are at most ``most``."""
+    n = F.col("count")
+    pairs, largest = members.groupBy("region").count().agg(F.sum(n * (n - 1) / 2), F.max(n)).first()
+    return largest if largest and pairs <= most else FEW_SETS
+
+
 def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect the same sets as all links inside the regions."""
     central = stored(members.groupBy("set_id").agg(F.sum("company").alias("central")), "central-sets")
-    found, few = None, FEW_SETS
+    found, most = None, central.count()
     while True:
+        few = _largest_whole(members, most)
         pairs = stored(_pairs(members.join(central, "set_id"), few), "near-pairs")
         measured = stored(_measure(pairs, sets, percent), "set-distances")
         links = measured.where("linked").select("a", "b")
@@ -300,7 +309,6 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             members = stored(_unconnected(members, found), "region-members")
         if members.isEmpty():
             return found
-        few *= 4
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

@@ -81,3 +81,9 @@ def test_far_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
     found = similar_documents(docs.repartition(4), 4, 85).collect()
     assert sorted(map(tuple, found)) == _expected(rows, 4, 85)
     assert sum(compared) < len(rows) * (len(rows) - 1) // 2
+
+
+def test_large_regions_are_compared_whole_only_when_that_is_little_work(spark):
+    members = spark.range(60).selectExpr("id % 2 AS region", "id AS set_id")  # 2 * 30 * 29 / 2 pairs
+    assert jaccard_join._largest_whole(members, most=869) == jaccard_join.FEW_SETS
+    assert jaccard_join._largest_whole(members, most=870) == 30
