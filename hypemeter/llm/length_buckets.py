@@ -27,12 +27,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     """``docs`` with ``n_tokens``, the token ids of its ``text`` and a closing one."""
     definition = read_definition(tokenizer_file)
 
-    @F.pandas_udf("long")
-    def tokens(texts):
-        column = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], names=["text"])
+    @F.arrow_udf("long")
+    def tokens(texts: pa.Array) -> pa.Array:
+        column = pa.RecordBatch.from_arrays([texts.cast(pa.string())], names=["text"])
         tokenizer = byte_pairs(definition)
         counts = [tokenizer.count(part.column(0)) + 1 for part in slices(iter([column]), "text", SLICE_BYTES)]
-        return type(texts)(np.concatenate(counts or [np.empty(0, dtype=np.int64)]))
+        return pa.array(np.concatenate(counts or [np.empty(0, dtype=np.int64)]))
 
     return docs.withColumn("n_tokens", tokens(F.col("text").cast("string")))
 

@@ -334,12 +334,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one weight per letter triple
 
-    @F.pandas_udf("double")
-    def toxicity(texts):
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
         model = shared.value
-        column = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], names=["text"])
+        column = pa.RecordBatch.from_arrays([texts.cast(pa.string())], names=["text"])
         margins = [text_margins(x.column(0), model.weights) for x in slices(iter([column]), "text", SLICE_BYTES)]
         value = model.slope * (np.concatenate(margins or [np.empty(0)]) + model.offset) + model.shift
-        return type(texts)(1 / (1 + np.exp(-np.clip(value, -50, 50))))
+        return pa.array(1 / (1 + np.exp(-np.clip(value, -50, 50))))
 
     return docs.withColumn("toxicity", toxicity(F.col("text").cast("string")))
