@@ -7,7 +7,11 @@ equally far apart, so the space is cut in two steps:
 1. Each set is projected to many blocks of the shingle space.  Linked sets
    differ in fewer shingles than there are blocks, so they are equal in some
    of them: a block's contents name a region, and any two linked sets share one.
-2. Inside a region, one document is the pivot that all others are measured
+2. Inside a region of few sets, all pairs are compared by sketches:
+   the parities of the shingles in a few hundred cells.  A shingle that only one
+   of two sets holds changes one parity, so sketches are never farther apart than
+   their sets, and only pairs with near sketches are measured in full.
+3. Inside a larger region, one document is the pivot that all others are measured
    against.  Those near it are linked through it.  The triangle inequality,
    sharpened by which shingles differ from the pivot, bounds all other
    distances: two sets can be linked only if they differ from the pivot in the
@@ -26,18 +30,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hypemeter.llm.words import ragged_take, slices, split_words, starts
+from hypemeter.llm.words import lists_of, ragged_take, slices, split_words, starts
 from hypemeter.operators.components import connected_components
 from hypemeter.plans.joins import bounded_broadcast
 from hypemeter.plans.scratch import stored
 
 # Text hashed at a time; its shingles take about twenty times as much memory.
 SET_BYTES = 4 << 20
-# Regions of so few sets are compared pair by pair; larger ones only with their pivot.
-FEW_SETS = 8
+# Regions of so few sets are compared pair by pair, by sketches first; larger ones only with their pivot.
+FEW_SETS = 200
+# More pairs than these are not broadcast: the driver would hold them all.
+BROADCAST_PAIRS = 100_000
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
@@ -156,6 +162,21 @@ def _place(size: int, percent: int):
     return place, "region long, set_id long"
 
 
+def _sketches(shingles: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    """For each set, how many shingles fall into each of 64 * 2**k cells, odd (1) or even (0), as bits.
+
+    There are at least twice as many cells as shingles.  The upper half of a
+    sketch, combined with the lower by exclusive or, is the sketch with half the cells.
+    """
+    longs = 1 << np.ceil(np.log2(np.maximum(counts / 32, 1))).astype(np.int64)
+    ends = starts(longs)
+    cell = _mix(shingles) & np.repeat(64 * longs - 1, counts).astype(np.uint64)
+    bits = np.zeros(ends[-1], dtype=np.uint64)
+    place = np.repeat(ends[:-1], counts) + (cell >> np.uint64(6)).astype(np.int64)
+    np.bitwise_xor.at(bits, place, np.uint64(1) << (cell & np.uint64(63)))
+    return lists_of(pa.array(bits.view(np.int64)), longs)
+
+
 def _sets(size: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
@@ -163,14 +184,13 @@ def _sets(size: int):
                 shingles, counts = shingle_sets(part.column("text"), size)
                 # another row may carry the same doc_id with another text
                 meant = _set_ids(shingles, counts) == part.column("set_id").to_numpy()
-                offsets = pa.array(starts(counts).astype(np.int32))
-                made = pa.ListArray.from_arrays(offsets, pa.array(shingles.view(np.int64)))
+                made = lists_of(pa.array(shingles.view(np.int64)), counts)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("set_id"), made, pa.array(counts)],
-                    names=["set_id", "shingles", "size"],
+                    [part.column("set_id"), made, pa.array(counts), _sketches(shingles, counts)],
+                    names=["set_id", "shingles", "size", "sketch"],
                 ).filter(pa.array(meant))
 
-    return sets, "set_id long, shingles array<long>, size long"
+    return sets, "set_id long, shingles array<long>, size long, sketch array<long>"
 
 
 def _pair_up(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -182,9 +202,31 @@ def _pair_up(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     near = sets.withColumnsRenamed({"set_id": "b"} | {c: f"{c}_b" for c in columns})
     leading = sets.withColumnsRenamed({"set_id": "a"} | {c: f"{c}_a" for c in columns})
     # few pairs are sent to the sets, so that only the sets they name are moved
-    return near.join(bounded_broadcast(pairs), "b").join(
-        leading.join(bounded_broadcast(pairs.select("a").distinct()), "a"), "a"
+    return near.join(bounded_broadcast(pairs, BROADCAST_PAIRS), "b").join(
+        leading.join(bounded_broadcast(pairs.select("a").distinct(), BROADCAST_PAIRS), "a"), "a"
+    )
+
+
+def _halved(sketch: Column) -> Column:
+    """The sketch of the same set with half as many cells."""
+    half = (F.size(sketch) / 2).cast("int")
+    return F.zip_with(F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+
+
+def _near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b, onward) without those that sizes or sketches show not to be linked.
+
+    Pairs marked ``onward`` stay.
+    """
+    both = _pair_up(pairs.where("NOT onward"), sets.select("set_id", "size", "sketch")).where(
+        100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
     )
+    # sets of so similar sizes have sketches of equal length, or one has twice the other's
+    a, b = F.col("sketch_a"), F.col("sketch_b")
+    a, b = F.when(F.size(a) > F.size(b), _halved(a)).otherwise(a), F.when(F.size(b) > F.size(a), _halved(b)).otherwise(b)
+    apart = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    near = both.where((100 + percent) * apart <= (100 - percent) * (F.col("size_a") + F.col("size_b")))
+    return near.select("a", "b", "onward").unionByName(pairs.where("onward"))
 
 
 def _measure(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -300,7 +342,8 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     found, most = None, central.count()
     while True:
         few = _largest_whole(members, most)
-        pairs = stored(_pairs(members.join(central, "set_id"), few), "near-pairs")
+        pairs = stored(_pairs(members.join(central, "set_id"), few), "region-pairs")
+        pairs = stored(_near(pairs, sets, percent), "near-pairs")
         measured = stored(_measure(pairs, sets, percent), "set-distances")
         links = measured.where("linked").select("a", "b")
         found = links if found is None else found.unionByName(links)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from hypemeter.llm import jaccard_join
@@ -35,8 +36,7 @@ def _expected(rows, size, percent):
     return sorted((rows[i][0], len(sets[i]), least[find(i)]) for i in range(len(rows)))
 
 
-@pytest.mark.parametrize("size,percent", [(4, 85), (5, 80)])
-def test_equals_all_pairs(spark, size, percent):
+def _rows(size):
     rng = random.Random(size)
     vocabulary = [f"w{i}" for i in range(60)]
     common = rng.choices(vocabulary, k=30)
@@ -50,11 +50,24 @@ def test_equals_all_pairs(spark, size, percent):
             texts.append(" ".join(near))
     rows = [(1000 - i, text) for i, text in enumerate(texts)] + [(5, "Twice here"), (5, "Twice here")]
     rows += [(6, "one id with two texts a b c d"), (6, " ".join(vocabulary)), (7, " ".join(vocabulary))]
+    return rows
+
+
+@pytest.mark.parametrize("size,percent", [(4, 85), (5, 80)])
+def test_equals_all_pairs(spark, size, percent):
+    rows = _rows(size)
     docs = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, n int, region string")
     found = similar_documents(docs.repartition(4), size, percent).collect()
     assert sorted(map(tuple, found)) == _expected(rows, size, percent)
 
 
+def test_pivots_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_largest_whole", lambda members, most: 2)
+    docs = spark.createDataFrame(_rows(4), "doc_id long, text string")
+    found = similar_documents(docs.repartition(4), 4, 85).collect()
+    assert sorted(map(tuple, found)) == _expected(_rows(4), 4, 85)
+
+
 def test_empty_table(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
@@ -83,6 +96,41 @@ def test_far_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
     assert sum(compared) < len(rows) * (len(rows) - 1) // 2
 
 
+def test_sets_of_far_copies_are_not_moved(spark, monkeypatch):
+    # made-up copies of one text, each with other words changed: sketches tell that none are linked
+    rng = random.Random(4)
+    rows = []
+    for i in range(40):
+        changed = set(rng.sample(range(300), 15))
+        rows.append((i, " ".join(f"new{i}x{k}" if k in changed else f"w{k}" for k in range(300))))
+    measured = []
+    measure = jaccard_join._measure
+
+    def counted(pairs, sets, percent):
+        measured.append(pairs.count())
+        return measure(pairs, sets, percent)
+
+    monkeypatch.setattr(jaccard_join, "_measure", counted)
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert sorted(map(tuple, found)) == _expected(rows, 4, 85)
+    assert sum(measured) < len(rows) // 4
+
+
+def test_sketches_are_never_farther_apart_than_sets():
+    rng = np.random.default_rng(5)
+    shingles = np.unique(rng.integers(0, 1 << 63, 700).astype(np.uint64))
+    for n, start in ((260, 0), (250, 20), (300, 0), (31, 3)):
+        a, b = shingles[:n], shingles[start : n + 10]
+        with np.errstate(over="ignore"):
+            x, y = (jaccard_join._sketches(s, np.array([len(s)]))[0].as_py() for s in (a, b))
+        while len(x) != len(y):
+            longer = max(x, y, key=len)
+            half = [p ^ q for p, q in zip(longer[: len(longer) // 2], longer[len(longer) // 2 :], strict=True)]
+            x, y = (half if s is longer else s for s in (x, y))
+        apart = sum(((p ^ q) & (2**64 - 1)).bit_count() for p, q in zip(x, y, strict=True))
+        assert 0 < apart <= len(np.setxor1d(a, b))
+
+
 def test_large_regions_are_compared_whole_only_when_that_is_little_work(spark):
     members = spark.range(60).selectExpr("id % 2 AS region", "id AS set_id")  # 2 * 30 * 29 / 2 pairs
     assert jaccard_join._largest_whole(members, most=869) == jaccard_join.FEW_SETS
