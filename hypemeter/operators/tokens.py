keyword_suggestions: a post's terms stay together instead of being grouped again

Symptom: The terms of every post were exploded, looked up and grouped by post again. Spark's collect_set sorts such groups, so each task held all its terms at once and spilled.
Evidence: With 1 GB of heap for 6 tasks, own run over the ten times larger tables: 1,501 MB spilled from memory and 237 MB to disk, most of it in the grouping. the profiler on the same tables (0.08 GB, enough memory, no spill): 471 MB shuffled, 935 CPU s/GB, 102 MB in the largest task, 1,579 MB of an executor, 3.33 M rows read.
Fix: The particle rule runs on a post's whole text. Only runs that the dictionary reads otherwise are looked up and grouped by post. Terms are stored as one text, which is smaller than an array when posts are moved and sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1246 -> 1365 s, shuffle 4.48 -> 3.58 GB, spill 1.03 -> 0.00 GB, read 3.33 -> 3.87 GB, longest task 35 -> 30 s, peak JVM execution memory of a task 411 -> 554 MB; at 6 GB of input CPU 5502 -> 5312 s, shuffle 27.06 -> 21.15 GB, spill 8.19 -> 0.00 GB, read 19.44 -> 22.95 GB, longest task 38 -> 41 s, peak JVM execution memory of a task 342 -> 621 MB; with hot keys, at 1 GB of input CPU 1423 -> 1255 s, shuffle 4.48 -> 3.58 GB, spill 1.03 -> 0.00 GB, read 3.33 -> 3.87 GB, longest task 39 -> 27 s, peak JVM execution memory of a task 411 -> 554 MB.

@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hypemeter.functions.text import once
 from hypemeter.plans.joins import bounded_broadcast
 from hypemeter.plans.scratch import stored
 
@@ -41,7 +42,11 @@ PARTICLES = (
 
 # All particle alternatives are anchored at the end of the run, so the
 # leftmost match is the longest trailing particle.
-_TRAILING_PARTICLE = "(?:" + "|".join(sorted(PARTICLES, key=len, reverse=True)) + ")\\z"
+_ANY_PARTICLE = "(?:" + "|".join(sorted(PARTICLES, key=len, reverse=True)) + ")"
+_TRAILING_PARTICLE = _ANY_PARTICLE + "\\z"
+# The same for each of several runs in one text, with a space between them.
+# The first look ahead passes over Latin letters without trying each particle.
+_PARTICLE_AFTER_RUN = f"(?=[{HANGUL_SYLLABLES}])" + _ANY_PARTICLE + "(?= |\\z)"
 
 ALPHA = "Alpha"
 NOUN = "Noun"
@@ -83,8 +88,11 @@ def _runs(posts: DataFrame, keep) -> DataFrame:
     )
 
 
-def _resolve(runs: DataFrame, lookup: DataFrame, keep, small, extra=()) -> DataFrame:
-    """Map runs to terms and tags; rows whose term comes out empty are dropped."""
+def _resolve(runs: DataFrame, lookup: DataFrame, keep, small, extra=(), how: str = "left") -> DataFrame:
+    """Map runs to terms and tags; rows whose term comes out empty are dropped.
+
+    With ``how="inner"`` only runs in ``lookup`` stay.
+    """
     lookup = bounded_broadcast(lookup, NOUN_LOOKUP_MAX_ROWS, small)
     tagged = runs.withColumn("is_hangul", F.col("run").rlike(f"^[{HANGUL_SYLLABLES}]"))
     term = (
@@ -93,7 +101,7 @@ def _resolve(runs: DataFrame, lookup: DataFrame, keep, small, extra=()) -> DataF
         .otherwise(strip_trailing_particle(F.col("run")))
     )
     return (
-        tagged.join(lookup, "run", "left")
+        tagged.join(lookup, "run", how)
         .select(
             *keep,
             term.alias("term"),
@@ -136,18 +144,31 @@ def term_sets(posts: DataFrame, dictionary: DataFrame, small: bool | None = None
 
     Rows of ``posts`` with equal ``post`` must have equal title and body.  A
     post's runs travel together, as one text, so its key moves once and not
-    with every term.
+    with every term.  They also stay together while they become terms: most
+    nouns are what the particle rule leaves of a run, and only the few runs
+    that the dictionary reads otherwise are looked up and grouped by post.
     """
     text = F.concat(F.coalesce("title", F.lit("")), F.coalesce("body", F.lit("")))
     found = F.array_distinct(F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0))
-    once = stored(posts.select("post", F.array_join(found, " ").alias("runs")).dropDuplicates(["post"]), "post-runs")
+    posts_once = stored(
+        posts.select("post", F.array_join(found, " ").alias("runs")).dropDuplicates(["post"]), "post-runs"
+    )
     run = F.explode(F.split("runs", " ")).alias("run")
-    lookup = noun_lookup(dictionary)
+    lookup = noun_lookup(dictionary).where(F.col("noun") != strip_trailing_particle(F.col("run")))
     if not small:
         # most forms of a large catalog's nouns are never written
-        lookup, small = stored(lookup.join(once.select(run).distinct(), "run", "left_semi"), "written-nouns"), None
-    terms = _resolve(once.repartition("post").select("post", run), lookup, ("post",), small)
-    return once.select("post"), terms.groupBy("post").agg(F.collect_set(F.lower("term")).alias("terms"))
+        written = posts_once.select(run).distinct()
+        lookup, small = stored(lookup.join(written, "run", "left_semi"), "written-nouns"), None
+    looked_up = (
+        _resolve(posts_once.select("post", run), lookup, ("post", "run"), small, how="inner")
+        .groupBy("post")
+        .agg(F.collect_list("run").alias("known"), F.collect_list("term").alias("nouns"))
+    )
+    others = F.array_join(F.array_except(F.split("runs", " "), F.coalesce("known", F.array())), " ")
+    by_rule = F.split(F.lower(F.regexp_replace(others, _PARTICLE_AFTER_RUN, "")), " ")
+    terms = F.array_remove(F.array_union(by_rule, F.coalesce("nouns", F.array())), "")
+    sets = posts_once.join(looked_up, "post", "left").select("post", once(terms).alias("terms"))
+    return posts_once.select("post"), sets.where(F.size("terms") > 0)
 
 
 def normalize_text(text, rules=None):

@@ -63,3 +63,29 @@ def test_term_sets_hold_one_row_per_post(spark):
         once, sets = tokens.term_sets(posts, dictionary, small=small)
         assert sorted(r.post for r in once.collect()) == [1, 2, 3]
         assert sorted((r.post, sorted(r.terms)) for r in sets.collect()) == [(1, ["zelda", "젤다"]), (3, ["a", "성"])]
+
+
+def test_term_sets_are_the_tokenized_terms(spark):
+    # made-up Hangul runs: nouns that end like a particle, forms of them, and runs of particles only
+    rng = random.Random(5)
+    syllables = ["사", "과", "나", "이", "으로", "에서", "는", "을", "A", "é", " ", " "]
+    rows = [(i, "".join(rng.choices(syllables, k=12)), rng.choice([None, "", "사과를 나이 이"])) for i in range(200)]
+    posts = spark.createDataFrame(rows, "post long, title string, body string")
+    terms = ["사과", "나이", "이", "사으로", "나", "A", "", None]
+    dictionary = spark.createDataFrame([(t, 1, 1.0) for t in terms], DICTIONARY)
+    expected = {}
+    for r in tokens.tokenize(posts, dictionary, keep=("post",), small=True).collect():
+        expected.setdefault(r.post, set()).add(r.term.lower())
+    for small in (True, False):
+        _, sets = tokens.term_sets(posts, dictionary, small=small)
+        found = sets.collect()
+        assert {r.post: set(r.terms) for r in found} == expected
+        assert all(len(r.terms) == len(set(r.terms)) for r in found)
+
+
+def test_term_sets_group_only_runs_that_were_looked_up(spark):
+    posts = spark.createDataFrame([(1, "사과", "zelda")], "post long, title string, body string")
+    dictionary = spark.createDataFrame([("사과", 3, 1.0)], DICTIONARY)
+    _, sets = tokens.term_sets(posts, dictionary, small=True)
+    grouped = sets._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [post")[1]
+    assert "Join" in grouped and grouped.split("Join ")[1].startswith("Inner")
