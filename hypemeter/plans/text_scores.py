@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hypemeter.model import AttentionModel
 from hypemeter.operators import scoring, terms
 from hypemeter.plans.joins import fits_broadcast
+from hypemeter.plans.scratch import stored
 from hypemeter.sinks import text as render
 from hypemeter.sinks import writers
 from hypemeter.sources import catalog, outputs, posts
@@ -34,6 +35,10 @@ def score_crawled_files(spark: SparkSession, folder: str, layout: DataFrame, rej
     ``layout``.  Malformed lines go to the folder ``rejects``.
     """
     tables = TextTables(spark, folder, layout)
+    # numbering the lines of a file reads it twice, and scoring uses each catalog file several times
+    tables.alias_lines = stored(tables.alias_lines, "alias-lines")
+    tables.keyword_lines = stored(tables.keyword_lines, "keyword-lines")
+    tables.label_lines = stored(tables.label_lines, "label-lines")
     write_rejects(tables, rejects)
     return AttentionModel(tables).daily_score
 

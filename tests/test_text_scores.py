@@ -52,6 +52,22 @@ def test_crawled_files_are_scored(spark):
     assert reasons == {"source", "fields", "day"}
 
 
+def test_scoring_reads_crawled_catalog_files_no_more_than_once(spark):
+    folder, rejects = _crawled_folder(), tempfile.mkdtemp(prefix="hypemeter-rejects-")
+    # made-up odd lines: an empty one counts as an entity, and a repeated one is another entity
+    _write(f"{folder}/alias_lines/names.txt", ["Zelda", "", "Zelda"])
+    _write(f"{folder}/keyword_lines/keywords.txt", ["", "link\t0.5\t0"])
+    _write(f"{folder}/label_lines/labels.txt", ["First\t0", "Third\t2", "", "Third\t2"])
+    _write(f"{folder}/board_lines/crawl.txt", ["1,2024-01-02,zelda,Zelda link"])
+    _write(f"{folder}/chart_lines/chart=top/crawl.txt", ["2030-01-02,4,Zelda"])
+    layout = spark.createDataFrame(golden.FEED_SOURCES, "source string, feed string, sep string")
+    scores = score_crawled_files(spark, folder, layout, rejects)
+    rows = scores.where("day = DATE'2030-01-02'").collect()
+    assert sorted((r.entity_id, r.name, r.score) for r in rows) == [(0, "First", 25.0), (2, "Third", 25.0)]
+    read = [file for file in scores.inputFiles() if folder in file]
+    assert read and not any(f"/{name}_lines/" in file for name in ("alias", "keyword", "label") for file in read)
+
+
 def test_written_outputs_carry_everything_that_scores_need(spark, sf0001):
     out = tempfile.mkdtemp(prefix="hypemeter-written-")
     model = AttentionModel(Tables(spark, sf0001))
