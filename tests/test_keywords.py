@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -89,3 +90,18 @@ def test_term_sets_group_only_runs_that_were_looked_up(spark):
     _, sets = tokens.term_sets(posts, dictionary, small=True)
     grouped = sets._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [post")[1]
     assert "Join" in grouped and grouped.split("Join ")[1].startswith("Inner")
+
+
+def test_counted_terms_are_shuffled_once_and_equal_the_tokenized_ones(spark):
+    # made-up posts: repeated, null and empty ones, null days, and forms of one noun
+    rows = [("news", "1", "사과 사과는 나이를 Zelda", None), ("news", "1", "사과 사과는 나이를 Zelda", None)]
+    rows += [("news", None, "이 zelda", "사과"), ("board", "2", None, None), (None, "2", "", "은 나이 Zelda")]
+    posts = spark.createDataFrame(rows, "feed string, day string, title string, body string")
+    dictionary = spark.createDataFrame([("사과", 3, 1.0), ("사과", 4, 0.5), ("나이", 3, 1.0), (None, 5, 1.0)], DICTIONARY)
+    keys = ["feed", "day", "term", "pos"]
+    expected = Counter(tuple(r[k] for k in keys) for r in tokens.tokenize(posts, dictionary, small=True).collect())
+    for small, runs_first, shuffles in ((True, False, 1), (False, False, 2), (True, True, 2)):
+        counts = tokens.count_terms(posts, dictionary, small=small, runs_first=runs_first)
+        assert counts._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(feed") == shuffles
+        found = counts.collect()
+        assert len(found) == len(expected) and {tuple(r[k] for k in keys): r.n for r in found} == expected
